@@ -382,12 +382,12 @@ def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningR
     steps["cap"] = s
     cur = s.df
     if had_repeats:
-        p_cap = TableProfile(cur)
-        s = drop_duplicate_rows(cur, p_cap)
-        steps["dedupe"] = s
-        cur = s.df
-        p_cap.release()
-    cur = materialize(cur)
+        cur = materialize(cur.dropDuplicates())
+        # Capping merges values, so count what deduplication removed now.
+        removed = p0.row_count - cur.count()
+        steps["dedupe"] = Step(cur, [_entry("drop_duplicates", None, removed, 0)], [{"removed": removed}])
+    else:
+        cur = materialize(cur)
     p2 = TableProfile(cur)
     s = robust_scale(cur, p2)
     steps["scale"] = s

@@ -150,3 +150,15 @@ def attach_key_aggregates(df: DataFrame, key: str, aggregates: DataFrame | None
     return df.join(right, qcol(key) == F.col("__k"), "left").select(
         *[qcol(c) for c in df.columns], *[qcol(c) for c in agg_cols]
     )
+
+
+def write_case_exact(df: DataFrame, path: str) -> None:
+    """Write Parquet whose column names may differ only in letter case
+    (indicators of 'Working' and 'working'), which Parquet allows."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)

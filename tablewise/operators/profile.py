@@ -116,8 +116,16 @@ def frequency_table(cells: DataFrame) -> DataFrame:
     )
 
 
-def column_moments(freq: DataFrame) -> DataFrame:
-    """Per (ds, pos): counts, min, max, mean, sample std and logical bytes."""
+def column_statistics(freq: DataFrame, max_distinct: int = 0) -> DataFrame:
+    """Per (ds, pos): missing, non-null and distinct counts, min, max, mean,
+    two-pass sample std, exact quartiles ``q1, median, q3`` and logical bytes.
+
+    When no column has more than ``BUCKET_VALUES`` distinct values, the
+    deviation and the weighted exact percentiles come from one aggregate
+    over the frequency table, whose per-group state is bounded by the
+    distinct count.  Beyond that the quartiles take the bucketed path of
+    :func:`exact_quantiles`, which never holds a whole column in one task.
+    """
     first = freq.groupBy("ds", "pos").agg(
         F.sum(F.when(F.col("k").isNull(), F.col("cnt")).otherwise(0)).alias("missing"),
         F.sum(F.when(F.col("k").isNotNull(), F.col("cnt")).otherwise(0)).alias("non_null"),
@@ -129,12 +137,19 @@ def column_moments(freq: DataFrame) -> DataFrame:
         F.sum(F.octet_length("k") * F.col("cnt")).alias("str_bytes"),
         F.sum(F.col("nb") * F.col("cnt")).alias("bin_bytes"),
     ).withColumn("mean", F.try_divide(F.col("vsum"), F.col("nv").cast("double")))
-    second = (
-        freq.where(F.col("v").isNotNull())
-        .join(first.select("ds", "pos", "mean"), ["ds", "pos"])
-        .groupBy("ds", "pos")
-        .agg(F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("cnt")).alias("ss"))
-    )
+    vals = freq.where(F.col("v").isNotNull()).join(first.select("ds", "pos", "mean"), ["ds", "pos"])
+    dev = F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("cnt")).alias("ss")
+    bucketed = max_distinct > BUCKET_VALUES
+    if bucketed:
+        second = vals.groupBy("ds", "pos").agg(dev)
+        quart = exact_quantiles(freq, first, QUARTILES, max_distinct)
+        second = second.join(quart, ["ds", "pos"], "left").select(
+            "ds", "pos", "ss", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
+    else:
+        second = vals.groupBy("ds", "pos").agg(
+            dev, F.percentile(F.col("v"), list(QUARTILES), F.col("cnt")).alias("q")
+        ).select("ds", "pos", "ss", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                 F.col("q")[2].alias("q3"))
     return (
         first.join(second, ["ds", "pos"], "left")
         .withColumn(
@@ -344,9 +359,15 @@ class TableProfile:
     def freq(self) -> DataFrame:
         return frequency_table(cells_of(self.df, self.name, self.specs)).persist()
 
+    @cached_property
+    def _max_distinct(self) -> int:
+        """Upper bound on any column's distinct values (its non-null rows),
+        from the Parquet row count, used only to pick the quantile path."""
+        return self.df.count() if any(sp.numeric for sp in self.specs) else 0
+
     @cached_property
     def _moments(self) -> dict[int, dict]:
-        rows = column_moments(self.freq).collect()
+        rows = column_statistics(self.freq, self._max_distinct).collect()
         return {r["pos"]: r.asDict() for r in rows}
 
     @cached_property
@@ -358,16 +379,11 @@ class TableProfile:
 
     @cached_property
     def _quantiles(self) -> dict[int, tuple]:
-        numeric = [s.position for s in self.specs if s.numeric]
-        if not numeric:
-            return {}
-        moments_df = self.spark.createDataFrame(
-            [(self.name, p, int(self._moments[p]["nv"] or 0)) for p in numeric],
-            "ds string, pos int, nv long",
-        )
-        max_distinct = max(int(self._moments[p]["distinct"]) for p in numeric)
-        rows = exact_quantiles(self.freq, moments_df, QUARTILES, max_distinct).collect()
-        return {r["pos"]: (r["q_0"], r["q_1"], r["q_2"]) for r in rows}
+        return {
+            pos: (m["q1"], m["median"], m["q3"])
+            for pos, m in self._moments.items()
+            if m["q1"] is not None and self.specs[pos - 1].numeric
+        }
 
     @cached_property
     def _outliers(self) -> dict[int, tuple]:
