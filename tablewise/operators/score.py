@@ -229,3 +229,62 @@ def policy_scores(df: DataFrame, policies: DataFrame, profile: TableProfile | No
     return df.sparkSession.createDataFrame(
         rows, "policy_id bigint, policy_name string, total_penalty double, quality_score double, grade string"
     )
+
+
+def _grade_expr(raw, policy: Policy):
+    return (F.when(raw >= policy.grade_a, "A").when(raw >= policy.grade_b, "B")
+            .when(raw >= policy.grade_c, "C").when(raw >= policy.grade_d, "D").otherwise("F"))
+
+
+def score_frame(stats: DataFrame, duplicates: DataFrame, violations: DataFrame,
+                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Scores of many datasets at once, as Spark expressions grouped by ``ds``.
+
+    ``stats``: one row per (ds, column) with ``name, numeric, rows, missing,
+    distinct, iqr, outliers``; ``duplicates``: ``ds, duplicate_rows``;
+    ``violations``: ``ds, birth_positive, age_over, employed_positive,
+    income_excessive`` counts.  Same rules as :func:`score_table`.
+    """
+    n = F.col("rows").cast("double")
+    lname = F.lower(F.col("name"))
+    miss_share = F.when(F.col("missing") > 0, F.least(F.lit(policy.missing_scale) * 100.0 * F.col("missing") / n,
+                                                      F.lit(policy.missing_cap)))
+    out_share = F.when(F.col("numeric") & (F.col("iqr") > 0),
+                       F.least(F.lit(policy.outlier_scale) * 100.0 * F.col("outliers") / n, F.lit(policy.outlier_cap)))
+    tw = policy.target_nonbinary_penalty
+    fw = policy.flag_nonbinary_penalty
+    binary = F.lit(0.0)
+    if tw is not None:
+        binary = binary + F.when((lname == "target") & (F.col("distinct") > 2), F.lit(float(tw))).otherwise(0.0)
+    if fw is not None:
+        binary = binary + F.when(lname.startswith("flag_") & (F.col("distinct") > 2), F.lit(float(fw))).otherwise(0.0)
+    per_ds = stats.groupBy("ds").agg(
+        F.max("rows").alias("rows"),
+        F.count(F.lit(1)).alias("columns"),
+        F.sum(F.when(F.col("distinct") <= 1, 1).otherwise(0)).alias("constant_columns"),
+        F.coalesce(F.sum(miss_share), F.lit(0.0)).alias("miss_sum"),
+        F.coalesce(F.sum(out_share), F.lit(0.0)).alias("out_sum"),
+        F.sum(binary).alias("binary_penalty"),
+    )
+    rules = []
+    for col, w in (("birth_positive", policy.birth_nonnegative_penalty), ("age_over", policy.age_penalty),
+                   ("employed_positive", policy.employed_positive_penalty), ("income_excessive", policy.income_penalty)):
+        if w is not None:
+            rules.append(F.when(F.coalesce(F.col(col), F.lit(0)) > 0, F.lit(float(w))).otherwise(0.0))
+    range_pen = sum(rules[1:], rules[0]) if rules else F.lit(0.0)
+    joined = per_ds.join(duplicates, "ds", "left").join(violations, "ds", "left")
+    dup_pct = F.coalesce(F.col("duplicate_rows"), F.lit(0)) * 100.0 / F.col("rows").cast("double")
+    penalties = joined.select(
+        "ds", "rows", "columns", F.coalesce(F.col("duplicate_rows"), F.lit(0)).alias("duplicate_rows"),
+        F.least(F.lit(policy.duplicate_scale) * dup_pct, F.lit(policy.duplicate_cap)).alias("duplicate_penalty"),
+        F.least(F.lit(policy.constant_per_column) * F.col("constant_columns"), F.lit(policy.constant_cap))
+        .alias("constant_penalty"),
+        F.least(F.col("miss_sum"), F.lit(policy.missing_cap)).alias("missing_penalty"),
+        F.least(F.col("out_sum"), F.lit(policy.outlier_cap)).alias("outlier_penalty"),
+        (F.col("binary_penalty") + range_pen).alias("context_penalty"),
+    )
+    total = (F.col("duplicate_penalty") + F.col("constant_penalty") + F.col("missing_penalty")
+             + F.col("outlier_penalty") + F.col("context_penalty"))
+    raw = F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.lit(100.0) - total))
+    return penalties.withColumn("raw_score", raw).select(
+        "*", F.bround("raw_score", 1).alias("quality_score"), _grade_expr(F.col("raw_score"), policy).alias("grade"))
