@@ -222,46 +222,81 @@ def logical_bytes(df: DataFrame) -> int:
     return int(sum(row))
 
 
-def correlation_frame(df: DataFrame) -> DataFrame:
+def _pair_moments(names: list[str], means: list[float]):
+    """mapInPandas function: per partition, co-moment sums of every column
+    pair over rows where both values are present, as one row per pair."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        k = len(names)
+        mu = np.array(means, dtype=float)
+        acc = None
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float) - mu
+            m = ~np.isnan(x)
+            x = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            part = (mf.T @ mf, x.T @ mf, (x * x).T @ mf, x.T @ x)
+            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        ia, ib = np.triu_indices(k, 1)
+        yield pd.DataFrame({
+            "a": ia.astype("int32"), "b": ib.astype("int32"), "n": n[ia, ib], "sx": sx[ia, ib],
+            "sy": sx[ib, ia], "sxx": sxx[ia, ib], "syy": sxx[ib, ia], "sxy": sxy[ia, ib],
+        })
+
+    return run
+
+
+def correlation_frame(df: DataFrame, means: dict[str, float] | None = None) -> DataFrame:
     """Pearson r of every numeric column pair over rows where both are present.
 
-    One aggregate computes, per pair, the co-moment sums over complete pairs
-    (``regr_sxx``, ``regr_syy``, ``regr_sxy`` skip rows with a null on either
-    side).  NaN counts as missing.  Pairs with fewer than two rows or zero
-    variance on a side give no row.
+    Values are centred by their column means first, so the sums below do
+    not cancel catastrophically.  Each task reduces its rows with NumPy to
+    pair co-moments (counts, sums, sums of squares and cross products over
+    rows where both values are present); one small grouped sum combines the
+    tasks, so the work is one pass with a shuffle of at most W*(W-1)/2 rows
+    per task.  NaN counts as missing.  Pairs with fewer than two rows or
+    zero variance on a side give no row.
     """
     fields = [f for f in df.schema.fields if kind(f.dataType) in NUMERIC_KINDS]
     spark = df.sparkSession
     schema = "col_a string, col_b string, pos_a int, pos_b int, r double, n bigint"
     if len(fields) < 2:
         return spark.createDataFrame([], schema)
-    positions = {f.name: i for i, f in enumerate(df.schema.fields)}
-    clean = df.select(
-        *[F.when(is_present(qcol(f.name), f.dataType), qcol(f.name).cast("double")).alias(f"c{i}")
-          for i, f in enumerate(fields)]
-    )
-    aggs, pairs = [], []
-    for i in range(len(fields)):
-        for j in range(i + 1, len(fields)):
-            x, y = F.col(f"c{i}"), F.col(f"c{j}")
-            k = len(pairs)
-            aggs += [
-                F.regr_count(y, x).alias(f"n{k}"),
-                F.regr_sxx(y, x).alias(f"xx{k}"),
-                F.regr_syy(y, x).alias(f"yy{k}"),
-                F.regr_sxy(y, x).alias(f"xy{k}"),
-            ]
-            pairs.append((fields[i].name, fields[j].name))
-    row = clean.agg(*aggs).collect()[0]
+    positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
+    names = [f"c{i}" for i in range(len(fields))]
+    clean = df.select(*[
+        F.when(is_present(qcol(f.name), f.dataType), qcol(f.name).cast("double")).alias(names[i])
+        for i, f in enumerate(fields)
+    ])
+    if means is None:
+        row = clean.agg(*[F.avg(c).alias(c) for c in names]).collect()[0]
+        mu = [row[c] or 0.0 for c in names]
+    else:
+        mu = [means.get(f.name) or 0.0 for f in fields]
+    sums = clean.mapInPandas(
+        _pair_moments(names, mu),
+        "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double",
+    ).groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     out = []
-    for k, (a, b) in enumerate(pairs):
-        n = row[f"n{k}"] or 0
-        sxx, syy, sxy = row[f"xx{k}"], row[f"yy{k}"], row[f"xy{k}"]
-        if n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+    for r in sums.collect():
+        n = r["n"]
+        if n < 2:
+            continue
+        cxx = r["sxx"] - r["sx"] * r["sx"] / n
+        cyy = r["syy"] - r["sy"] * r["sy"] / n
+        cxy = r["sxy"] - r["sx"] * r["sy"] / n
+        if cxx <= 1e-12 * max(r["sxx"], 1e-300) or cyy <= 1e-12 * max(r["syy"], 1e-300):
             continue
-        r = sxy / math.sqrt(sxx * syy)
-        r = max(-1.0, min(1.0, r))
-        out.append((a, b, positions[a] + 1, positions[b] + 1, r, int(n)))
+        value = max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+        a, b = fields[r["a"]].name, fields[r["b"]].name
+        out.append((a, b, positions[a], positions[b], value, int(round(n))))
+    out.sort(key=lambda t: (t[2], t[3]))
     return spark.createDataFrame(out, schema)
 
 

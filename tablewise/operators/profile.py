@@ -84,9 +84,11 @@ def cells_of(df: DataFrame, dataset: str, columns: list[ColumnSpec] | None = Non
 
     ``k`` is the distinct-value key (null when missing), ``v`` the numeric
     value of numeric columns and ``nb`` the byte length of binary values.
+    Each column becomes one struct and ``unpivot`` turns the structs into
+    rows (an Expand node, which stays in generated code).
     """
     columns = columns if columns is not None else column_specs(df)
-    entries = []
+    cells = []
     for c in columns:
         col = qcol(c.name)
         key = F.when(is_missing(col, c.dtype), F.lit(None).cast("string")).otherwise(
@@ -98,15 +100,11 @@ def cells_of(df: DataFrame, dataset: str, columns: list[ColumnSpec] | None = Non
             else F.lit(None).cast("double")
         )
         nbytes = F.octet_length(col).cast("long") if c.kind == "binary" else F.lit(None).cast("long")
-        entries.append(
-            F.struct(
-                F.lit(c.position).alias("pos"),
-                key.alias("k"),
-                num.alias("v"),
-                nbytes.alias("nb"),
-            )
-        )
-    return df.select(F.lit(dataset).alias("ds"), F.inline(F.array(*entries)))
+        cells.append(F.struct(F.lit(c.position).alias("pos"), key.alias("k"), num.alias("v"),
+                              nbytes.alias("nb")).alias(f"c{c.position}"))
+    wide = df.select(*cells)
+    long = wide.unpivot([], [f"c{c.position}" for c in columns], "col", "cell")
+    return long.select(F.lit(dataset).alias("ds"), "cell.pos", "cell.k", "cell.v", "cell.nb")
 
 
 def frequency_table(cells: DataFrame) -> DataFrame:
