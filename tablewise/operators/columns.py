@@ -358,23 +358,29 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 10_0
 
 def missing_and_bytes(df: DataFrame) -> dict:
     """Rows, missing cells and logical bytes of a table in one aggregate,
-    without building a frequency table (for wide derived tables)."""
+    without building a frequency table (for wide derived tables).
+
+    Each row first sums its own missing flags and byte widths, so the
+    aggregate has three outputs however wide the table is and stays in
+    generated code.
+    """
     from tablewise.functions.types import type_width
 
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
+    missing_terms, byte_terms = [], []
+    for f in df.schema.fields:
         c = qcol(f.name)
-        k = kind(f.dataType)
-        aggs.append(F.count_if(is_missing(c, f.dataType)).alias(f"m{i}"))
-        if k in ("string", "binary"):
-            aggs.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).cast("long").alias(f"b{i}"))
+        missing_terms.append(F.when(is_missing(c, f.dataType), 1).otherwise(0))
+        if kind(f.dataType) in ("string", "binary"):
+            byte_terms.append(F.coalesce(F.octet_length(c).cast("long"), F.lit(0).cast("long")))
         else:
-            aggs.append((F.count(c) * F.lit(type_width(f.dataType) or 0)).cast("long").alias(f"b{i}"))
-    r = df.agg(*aggs).collect()[0]
+            byte_terms.append(F.when(c.isNotNull(), F.lit(type_width(f.dataType) or 0)).otherwise(0).cast("long"))
     n = len(df.schema.fields)
-    return {
-        "rows": int(r["__rows"]),
-        "columns": n,
-        "missing_cells": int(sum(r[f"m{i}"] for i in range(n))),
-        "bytes": int(sum(r[f"b{i}"] for i in range(n))),
-    }
+    if n == 0:
+        return {"rows": df.count(), "columns": 0, "missing_cells": 0, "bytes": 0}
+    per_row = df.select(
+        sum(missing_terms[1:], missing_terms[0]).cast("long").alias("m"),
+        sum(byte_terms[1:], byte_terms[0]).alias("b"),
+    )
+    r = per_row.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("m"), F.lit(0)).alias("m"),
+                    F.coalesce(F.sum("b"), F.lit(0)).alias("b")).collect()[0]
+    return {"rows": int(r["rows"]), "columns": n, "missing_cells": int(r["m"]), "bytes": int(r["b"])}
