@@ -35,7 +35,7 @@ scored AS (
          greatest(0.0, least(100.0, 100.0 - (duplicate_penalty + constant_penalty + missing_penalty + outlier_penalty + context_penalty))) AS raw
   FROM parts),
 dups AS (SELECT (SELECT count(*) FROM installment_payments) - (SELECT count(*) FROM (SELECT DISTINCT * FROM installment_payments)) AS dr)
-SELECT round(raw, 1) AS quality_score, CASE WHEN raw >= grade_a THEN 'A' WHEN raw >= grade_b THEN 'B' WHEN raw >= grade_c THEN 'C' WHEN raw >= grade_d THEN 'D' ELSE 'F' END AS grade, (SELECT count(*) FROM installment_payments) AS row_count,
+SELECT round_even(raw, 1) AS quality_score, CASE WHEN raw >= grade_a THEN 'A' WHEN raw >= grade_b THEN 'B' WHEN raw >= grade_c THEN 'C' WHEN raw >= grade_d THEN 'D' ELSE 'F' END AS grade, (SELECT count(*) FROM installment_payments) AS row_count,
        (SELECT count(*) FROM pos)::INTEGER AS column_count,
        (SELECT count(*) FROM pos WHERE (data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR data_type LIKE 'DECIMAL%'))::INTEGER AS numeric_columns,
        (SELECT count(*) FROM pos WHERE data_type = 'VARCHAR')::INTEGER AS categorical_columns,
