@@ -317,11 +317,13 @@ def category_dictionaries(p: TableProfile, positions: list[int]) -> DataFrame:
     )
 
 
-def encode_categories(df: DataFrame, profile: TableProfile | None = None, ratio: float = 0.5) -> Step:
+def encode_categories(df: DataFrame, profile: TableProfile | None = None, ratio: float = 0.5,
+                      rows: int | None = None) -> Step:
     """Mark string columns with u/N < ratio as categorical in the column
-    metadata; values are unchanged.  Details carry the distinct counts."""
+    metadata; values are unchanged.  Details carry the distinct counts.
+    ``rows`` overrides N when the profile was taken before rows were removed."""
     p = _profile(df, profile)
-    n = p.row_count
+    n = rows if rows is not None else p.row_count
     out = df
     log, details = [], []
     for c in p.basic_columns:
@@ -364,8 +366,18 @@ class CleaningResult:
         return self.df.sparkSession.createDataFrame(rows, LOG_SCHEMA)
 
 
+def _numeric_part(df: DataFrame) -> DataFrame:
+    return df.select(*[qcol(f.name) for f in df.schema.fields if kind(f.dataType) in NUMERIC_KINDS])
+
+
 def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningResult:
-    """The six-step cleaner; statistics are refitted on the current table."""
+    """The six-step cleaner; statistics are refitted on the current table.
+
+    Refits profile only what changed: capping and scaling need numeric
+    columns only, and string cardinalities survive imputation (a column is
+    filled with one of its own values) and deduplication (a removed row's
+    values remain in its kept copy), so the input profile serves them.
+    """
     p0 = _profile(df, profile)
     had_repeats = p0.duplicate_rows > 0
     steps: dict[str, Step] = {}
@@ -377,18 +389,20 @@ def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningR
     s = impute_tiered(cur, _SubProfile(p0, kept))
     steps["impute"] = s
     cur = s.df
-    p1 = TableProfile(cur)
+    p1 = TableProfile(_numeric_part(cur))
     s = cap_outliers(cur, p1)
     steps["cap"] = s
     cur = s.df
     if had_repeats:
         cur = materialize(cur.dropDuplicates())
+        rows = cur.count()
         # Capping merges values, so count what deduplication removed now.
-        removed = p0.row_count - cur.count()
+        removed = p0.row_count - rows
         steps["dedupe"] = Step(cur, [_entry("drop_duplicates", None, removed, 0)], [{"removed": removed}])
     else:
         cur = materialize(cur)
-    p2 = TableProfile(cur)
+        rows = p0.row_count
+    p2 = TableProfile(_numeric_part(cur))
     s = robust_scale(cur, p2)
     steps["scale"] = s
     cur = s.df
@@ -398,11 +412,12 @@ def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningR
     s = narrow_floats(cur)
     steps["narrow_floats"] = s
     cur = s.df
-    s = encode_categories(cur, _SubProfile(p2, set(cur.columns)))
+    s = encode_categories(cur, _SubProfile(p0, set(cur.columns)), rows=rows)
     steps["categories"] = s
     cur = s.df
     log = [e for st in steps.values() for e in st.log]
     p1.release()
+    p2.release()
     return CleaningResult(cur, log, p0, steps)
 
 

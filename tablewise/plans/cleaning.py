@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.operators import clean
-from tablewise.operators.columns import missing_and_bytes
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.report import write_json_document
 from tablewise.operators.score import score_table
@@ -131,22 +130,24 @@ def loan_cleaning_log(spark, folder):
 
 
 def cleaning_summary(df: DataFrame, result: clean.CleaningResult) -> dict:
-    """Shape, logical bytes and rescored quality before and after cleaning."""
-    before = missing_and_bytes(df)
-    after_profile = TableProfile(result.df, "cleaned")
-    after = missing_and_bytes(result.df)
-    s0 = score_table(result.input_profile)
-    s1 = score_table(after_profile)
-    after_profile.release()
-    return {
-        "rows_before": before["rows"], "rows_after": after["rows"],
-        "columns_before": before["columns"], "columns_after": after["columns"],
-        "bytes_before": before["bytes"], "bytes_after": after["bytes"],
-        "bytes_removed": before["bytes"] - after["bytes"],
+    """Shape, logical bytes and rescored quality before and after cleaning,
+    each side measured by its own profile."""
+    before = result.input_profile
+    after = TableProfile(result.df, "cleaned")
+    s0 = score_table(before)
+    s1 = score_table(after)
+    bytes_before = sum(c["bytes"] for c in before.basic_columns)
+    bytes_after = sum(c["bytes"] for c in after.basic_columns)
+    summary = {
+        "rows_before": before.row_count, "rows_after": after.row_count,
+        "columns_before": before.column_count, "columns_after": after.column_count,
+        "bytes_before": bytes_before, "bytes_after": bytes_after, "bytes_removed": bytes_before - bytes_after,
         "score_before": float(s0["quality_score"]), "grade_before": s0["grade"],
         "score_after": float(s1["quality_score"]), "grade_after": s1["grade"],
         "transformations": len(result.log),
     }
+    after.release()
+    return summary
 
 
 def loan_cleaning_report(spark, folder):
