@@ -11,9 +11,10 @@ the raw rows again:
 
 * missing, non-null and distinct counts, min, max, mean and two-pass
   standard deviation (one grouped aggregate);
-* exact linearly interpolated quartiles (positions ``p*(n-1)``) by ranking
-  values inside value buckets, so no single task ever holds more than one
-  bucket of a column (see :func:`exact_quantiles`);
+* exact linearly interpolated quartiles (positions ``p*(n-1)``): one
+  weighted percentile aggregate while a column has at most ``BUCKET_VALUES``
+  distinct values, else ranks found inside value buckets, so no task holds
+  more than one bucket of a column (see :func:`exact_quantiles`);
 * interquartile and z-score outlier counts (one join with the fences);
 * top values per column (a window whose row limit Spark pushes below the
   shuffle).
@@ -46,9 +47,11 @@ from tablewise.functions.types import NUMERIC_KINDS, base_semantic_type, kind, t
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Distinct values per quantile bucket.  Columns with fewer distinct values
-# are ranked in one bucket; larger ones are cut at approximate quantiles.
-BUCKET_VALUES = 500_000
-MAX_BUCKETS = 4096
+# get their quartiles from one weighted percentile aggregate; larger ones are
+# cut into at most MAX_BUCKETS buckets at approximate quantiles, each ranked
+# by a sort-based window that spills to disk when a bucket is large.
+BUCKET_VALUES = 1_000_000
+MAX_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
