@@ -45,24 +45,32 @@ def suffix_plain(i: int) -> str:
 
 
 def full_outer_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer equi-join on ``key`` with the key coalesced, as
-    inner ∪ left-only ∪ right-only.  Null keys never match."""
+    """Full outer equi-join on ``key`` with the key coalesced, written as
+    inner ∪ left-only ∪ right-only ∪ null-key rows.
+
+    Null keys never match, so those rows are passed through padded.  The
+    keyed sides are built once and used unchanged by all three joins, so
+    each side's shuffle is computed once and reused by adaptive execution;
+    unlike a full outer join, inner and anti joins let adaptive execution
+    split a skewed key.  Non-key column names must not clash.
+    """
     lcols = [c for c in left.columns if c != key]
     rcols = [c for c in right.columns if c != key]
-    r = right.select(qcol(key).alias("__rk"), *[qcol(c) for c in rcols])
-    inner = left.join(r, qcol(key) == F.col("__rk"), "inner").select(
-        qcol(key), *[qcol(c) for c in lcols], *[qcol(c) for c in rcols]
-    )
-    left_only = left.join(r, qcol(key) == F.col("__rk"), "left_anti").select(
-        qcol(key), *[qcol(c) for c in lcols],
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols]
-    )
-    lk = left.select(qcol(key).alias("__lk"))
-    right_only = right.join(lk, qcol(key) == F.col("__lk"), "left_anti").select(
-        qcol(key), *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
-        *[qcol(c) for c in rcols]
-    )
-    return inner.unionByName(left_only).unionByName(right_only)
+    lk, rk = qcol(key), qcol(key)
+    lside = left.where(lk.isNotNull())
+    rside = right.where(rk.isNotNull())
+    on = lside[key] == rside[key]
+    l_null = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols]
+    r_null = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols]
+    inner = lside.join(rside, on, "inner").select(
+        lside[key].alias(key), *[lside[c] for c in lcols], *[rside[c] for c in rcols])
+    left_only = lside.join(rside, on, "left_anti").select(
+        lside[key].alias(key), *[lside[c] for c in lcols], *r_null)
+    right_only = rside.join(lside, rside[key] == lside[key], "left_anti").select(
+        rside[key].alias(key), *l_null, *[rside[c] for c in rcols])
+    left_nulls = left.where(qcol(key).isNull()).select(qcol(key), *[qcol(c) for c in lcols], *r_null)
+    right_nulls = right.where(qcol(key).isNull()).select(qcol(key), *l_null, *[qcol(c) for c in rcols])
+    return inner.unionByName(left_only).unionByName(right_only).unionByName(left_nulls).unionByName(right_nulls)
 
 
 @dataclass
