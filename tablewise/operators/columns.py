@@ -11,7 +11,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewise.functions.expressions import is_missing, is_present, qcol, value_text
 from tablewise.functions.types import NUMERIC_KINDS, kind
