@@ -3,6 +3,7 @@ reports and the table inventory."""
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import report
 from tablewise.operators.profile import column_statistics, frequency_table, outlier_counts
 from tablewise.operators.score import score_frame
-from tablewise.plans.common import job_folder, read_table
+from tablewise.plans.common import job_folder, read_table, shared_folder
 from tablewise.sources import uploads
 from tablewise.sources.files import write_csv
 
@@ -234,9 +235,16 @@ def stored_report(spark: SparkSession, df: DataFrame, path: str, name: str) -> d
     return report.read_json_document(spark, path)
 
 
+def report_store(spark: SparkSession, folder: str) -> str:
+    """The stable folder of stored reports for the tables of ``folder``."""
+    digest = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/tablewise/report_store/{digest}"
+
+
 def report_json_roundtrip(spark, folder, store: str | None = None):
-    """Reports of two tables, reloaded from JSON when stored, else computed and stored."""
-    store = store or job_folder(spark, "report_json_roundtrip")
+    """Reports of two tables, reloaded from JSON when stored, else computed
+    and stored; a second run reads what the first one stored."""
+    store = store or report_store(spark, folder)
     rows = []
     for name in ("loan_applications", "bureau_records"):
         d = stored_report(spark, read_table(spark, folder, name), f"{store}/{name}.json", name)

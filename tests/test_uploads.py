@@ -108,3 +108,15 @@ def test_csv_sink_round_trip(spark, scratch_dir):
 def test_parse_file_rejects_wide_rows():
     out = uploads.parse_file(1, "x.csv", b"a\r\n1,2\r\n")
     assert out[0]["status"] == "unreadable"
+
+
+def test_stored_report_is_read_back_on_the_second_run(spark, data_dir, scratch_dir):
+    import os
+
+    from tablewise.plans.ingest import report_json_roundtrip
+
+    folder = os.path.join(data_dir, "sf0.001")
+    first = report_json_roundtrip(spark, folder, store=scratch_dir).collect()
+    stored = sorted(os.listdir(scratch_dir))
+    second = report_json_roundtrip(spark, folder, store=scratch_dir).collect()
+    assert first == second and stored == ["bureau_records.json", "loan_applications.json"]
