@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, fields
 
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,4 +289,14 @@ def score_frame(stats: DataFrame, duplicates: DataFrame, violations: DataFrame,
              + F.col("outlier_penalty") + F.col("context_penalty"))
     raw = F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.lit(100.0) - total))
     return penalties.withColumn("raw_score", raw).select(
-        "*", F.bround("raw_score", 1).alias("quality_score"), _grade_expr(F.col("raw_score"), policy).alias("grade"))
+        "*", round_one_place(F.col("raw_score")).alias("quality_score"),
+        _grade_expr(F.col("raw_score"), policy).alias("grade"))
+
+
+@F.pandas_udf("double")
+def round_one_place(raw: pd.Series) -> pd.Series:
+    """Round to one place as Python does, half to even on the exact binary
+    value (92.35 is stored just below 92.35 and becomes 92.3).  Spark's
+    rounding works on the decimal text and would give 92.4.  One value per
+    dataset, so the Python step is small."""
+    return raw.map(lambda v: None if pd.isna(v) else round(float(v), 1)).astype("float64")

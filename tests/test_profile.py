@@ -168,3 +168,11 @@ def test_full_report_json_round_trip(spark, scratch_dir):
     assert [c["column_name"] for c in stored["columns"]] == ["id", "cat", "sparse"]
     assert stored["header"]["quality_score"] == score_table(TableProfile(df))["quality_score"]
     assert {r["column_name"]: r["issue_count"] for r in section.collect()}["sparse"] >= 1
+
+
+def test_per_dataset_scores_round_like_python(spark):
+    from tablewise.operators.score import round_one_place
+
+    got = [r[0] for r in spark.createDataFrame([(92.35,), (92.25,), (84.96,)], "x double")
+           .select(round_one_place("x")).collect()]
+    assert got == [round(92.35, 1), round(92.25, 1), round(84.96, 1)] == [92.3, 92.2, 85.0]
