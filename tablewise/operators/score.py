@@ -293,10 +293,13 @@ def score_frame(stats: DataFrame, duplicates: DataFrame, violations: DataFrame,
         _grade_expr(F.col("raw_score"), policy).alias("grade"))
 
 
-@F.pandas_udf("double")
-def round_one_place(raw: pd.Series) -> pd.Series:
+def _round_series(raw: pd.Series) -> pd.Series:
+    return raw.map(lambda v: None if pd.isna(v) else round(float(v), 1)).astype("float64")
+
+
+def round_one_place(col):
     """Round to one place as Python does, half to even on the exact binary
     value (92.35 is stored just below 92.35 and becomes 92.3).  Spark's
     rounding works on the decimal text and would give 92.4.  One value per
     dataset, so the Python step is small."""
-    return raw.map(lambda v: None if pd.isna(v) else round(float(v), 1)).astype("float64")
+    return F.pandas_udf(_round_series, "double")(col)
