@@ -26,6 +26,7 @@ from tablewise.operators.features import (
 )
 from tablewise.operators.columns import missing_and_bytes
 from tablewise.operators.profile import TableProfile, duplicate_row_count
+from tablewise.operators.score import run_together
 
 TAG_COLUMN = "_source_dataset"
 SUITABILITY_ORDER = {"excellent": 0, "good": 1, "fair": 2, "poor": 3}
@@ -375,7 +376,8 @@ def merge_report(merged: MergeResult) -> dict:
     """Size, sources, joins, conflicts, created features, completeness,
     repeated rows and logical size of a merge (two aggregates over it)."""
     df = merged.df
-    light = missing_and_bytes(df)
+    light, dup = run_together(lambda: missing_and_bytes(df),
+                              lambda: int(duplicate_row_count(df).collect()[0]["duplicate_rows"]))
     n, w = light["rows"], light["columns"]
     cells = n * w
     feature_names = [c for c in df.columns if c in set(merged.features)]
@@ -389,6 +391,6 @@ def merge_report(merged: MergeResult) -> dict:
         "features_created": len(feature_names),
         "feature_names": feature_names[:10],
         "completeness_pct": 100.0 * (1 - light["missing_cells"] / cells) if cells else 100.0,
-        "duplicate_rows": int(duplicate_row_count(df).collect()[0]["duplicate_rows"]),
+        "duplicate_rows": dup,
         "size_bytes": light["bytes"],
     }

@@ -9,6 +9,7 @@ depend on the policy, so one profile can be scored under many policies.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, fields
 
 import pandas as pd
@@ -183,14 +184,30 @@ def context_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> f
     return sum(r["penalty"] for r in ranges) + sum(b["penalty"] for b in binaries)
 
 
+def run_together(*thunks):
+    """Run independent Spark actions from driver threads, so their jobs
+    share the cluster instead of queueing; returns their results in order."""
+    if len(thunks) == 1:
+        return [thunks[0]()]
+    with ThreadPoolExecutor(max_workers=len(thunks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in thunks]]
+
+
 def score_table(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> dict:
-    """All penalties, the unrounded score, the rounded score and the grade."""
+    """All penalties, the unrounded score, the rounded score and the grade.
+
+    The column statistics, the duplicate count and the plausibility rules
+    are independent jobs and run at the same time.
+    """
+    _, _, ranges = run_together(lambda: profile.columns, lambda: profile.duplicate_rows,
+                                lambda: range_rule_violations(profile.df, policy))
     parts = {
         "duplicate_penalty": duplicate_penalty(profile, policy)["penalty"],
         "constant_penalty": constant_penalty(profile, policy)["penalty"],
         "missing_penalty": missing_penalty(profile, policy)["penalty"],
         "outlier_penalty": outlier_penalty(profile, policy)["penalty"],
-        "context_penalty": context_penalty(profile, policy),
+        "context_penalty": sum(r["penalty"] for r in ranges)
+        + sum(b["penalty"] for b in binary_rule_checks(profile, policy)),
     }
     total = sum(parts.values())
     raw = max(0.0, min(100.0, 100.0 - total))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.operators import clean
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.report import write_json_document
-from tablewise.operators.score import score_table
+from tablewise.operators.score import run_together, score_table
 from tablewise.plans.common import job_folder, read_table
 from tablewise.sources.files import write_csv
 
@@ -134,8 +134,7 @@ def cleaning_summary(df: DataFrame, result: clean.CleaningResult) -> dict:
     each side measured by its own profile."""
     before = result.input_profile
     after = TableProfile(result.df, "cleaned")
-    s0 = score_table(before)
-    s1 = score_table(after)
+    s0, s1 = run_together(lambda: score_table(before), lambda: score_table(after))
     bytes_before = sum(c["bytes"] for c in before.basic_columns)
     bytes_after = sum(c["bytes"] for c in after.basic_columns)
     summary = {
