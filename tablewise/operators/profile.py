@@ -117,17 +117,10 @@ def frequency_table(cells: DataFrame) -> DataFrame:
     )
 
 
-def column_statistics(freq: DataFrame, max_distinct: int = 0) -> DataFrame:
-    """Per (ds, pos): missing, non-null and distinct counts, min, max, mean,
-    two-pass sample std, exact quartiles ``q1, median, q3`` and logical bytes.
-
-    When no column has more than ``BUCKET_VALUES`` distinct values, the
-    deviation and the weighted exact percentiles come from one aggregate
-    over the frequency table, whose per-group state is bounded by the
-    distinct count.  Beyond that the quartiles take the bucketed path of
-    :func:`exact_quantiles`, which never holds a whole column in one task.
-    """
-    first = freq.groupBy("ds", "pos").agg(
+def first_moments(freq: DataFrame) -> DataFrame:
+    """Per (ds, pos): missing, non-null and distinct counts, min, max, mean
+    and logical bytes, in one aggregate over the frequency table."""
+    return freq.groupBy("ds", "pos").agg(
         F.sum(F.when(F.col("k").isNull(), F.col("cnt")).otherwise(0)).alias("missing"),
         F.sum(F.when(F.col("k").isNotNull(), F.col("cnt")).otherwise(0)).alias("non_null"),
         F.count("k").alias("distinct"),
@@ -137,28 +130,46 @@ def column_statistics(freq: DataFrame, max_distinct: int = 0) -> DataFrame:
         F.sum(F.col("v") * F.col("cnt")).alias("vsum"),
         F.sum(F.octet_length("k") * F.col("cnt")).alias("str_bytes"),
         F.sum(F.col("nb") * F.col("cnt")).alias("bin_bytes"),
-    ).withColumn("mean", F.try_divide(F.col("vsum"), F.col("nv").cast("double")))
-    vals = freq.where(F.col("v").isNotNull()).join(first.select("ds", "pos", "mean"), ["ds", "pos"])
+    ).withColumn("mean", F.try_divide(F.col("vsum"), F.col("nv").cast("double"))).drop("vsum")
+
+
+def second_moments(freq: DataFrame, means: DataFrame, percentile_positions=None) -> DataFrame:
+    """Per (ds, pos): sum of squared deviations from ``means`` (``ds, pos,
+    mean``) and, for the columns in ``percentile_positions`` (all when None),
+    exact quartiles from one weighted percentile aggregate."""
+    vals = freq.where(F.col("v").isNotNull()).join(means.select("ds", "pos", "mean"), ["ds", "pos"])
     dev = F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("cnt")).alias("ss")
-    bucketed = max_distinct > BUCKET_VALUES
-    if bucketed:
-        second = vals.groupBy("ds", "pos").agg(dev)
+    v = F.col("v") if percentile_positions is None else F.when(F.col("pos").isin(percentile_positions), F.col("v"))
+    return vals.groupBy("ds", "pos").agg(dev, F.percentile(v, list(QUARTILES), F.col("cnt")).alias("q")).select(
+        "ds", "pos", "ss", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
+def _with_std(df: DataFrame) -> DataFrame:
+    return df.withColumn(
+        "std", F.when(F.col("nv") >= 2, F.sqrt(F.try_divide(F.col("ss"), (F.col("nv") - 1).cast("double"))))
+    ).drop("ss")
+
+
+def column_statistics(freq: DataFrame, max_distinct: int = 0) -> DataFrame:
+    """Per (ds, pos): missing, non-null and distinct counts, min, max, mean,
+    two-pass sample std, exact quartiles ``q1, median, q3`` and logical bytes.
+
+    When no column has more than ``BUCKET_VALUES`` distinct values, the
+    deviation and the weighted exact percentiles come from one aggregate
+    over the frequency table, whose per-group state is bounded by the
+    distinct count.  Beyond that the quartiles take the bucketed path of
+    :func:`exact_quantiles`, which never holds a whole column in one task.
+    """
+    first = first_moments(freq)
+    if max_distinct > BUCKET_VALUES:
+        second = freq.where(F.col("v").isNotNull()).join(first.select("ds", "pos", "mean"), ["ds", "pos"]) \
+            .groupBy("ds", "pos").agg(F.sum(F.pow(F.col("v") - F.col("mean"), 2) * F.col("cnt")).alias("ss"))
         quart = exact_quantiles(freq, first, QUARTILES, max_distinct)
         second = second.join(quart, ["ds", "pos"], "left").select(
             "ds", "pos", "ss", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     else:
-        second = vals.groupBy("ds", "pos").agg(
-            dev, F.percentile(F.col("v"), list(QUARTILES), F.col("cnt")).alias("q")
-        ).select("ds", "pos", "ss", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-    return (
-        first.join(second, ["ds", "pos"], "left")
-        .withColumn(
-            "std",
-            F.when(F.col("nv") >= 2, F.sqrt(F.try_divide(F.col("ss"), (F.col("nv") - 1).cast("double")))),
-        )
-        .drop("vsum", "ss")
-    )
+        second = second_moments(freq, first)
+    return _with_std(first.join(second, ["ds", "pos"], "left"))
 
 
 def exact_quantiles(
@@ -360,16 +371,38 @@ class TableProfile:
     def freq(self) -> DataFrame:
         return frequency_table(cells_of(self.df, self.name, self.specs)).persist()
 
-    @cached_property
-    def _max_distinct(self) -> int:
-        """Upper bound on any column's distinct values (its non-null rows),
-        from the Parquet row count, used only to pick the quantile path."""
-        return self.df.count() if any(sp.numeric for sp in self.specs) else 0
-
     @cached_property
     def _moments(self) -> dict[int, dict]:
-        rows = column_statistics(self.freq, self._max_distinct).collect()
-        return {r["pos"]: r.asDict() for r in rows}
+        """Column statistics in two aggregates over the frequency table.
+
+        The first gives counts and means; the quartile method is then chosen
+        per column from its distinct count: a weighted percentile while it
+        has at most ``BUCKET_VALUES`` values, the bucketed rank search
+        beyond that.
+        """
+        first = {r["pos"]: r.asDict() for r in first_moments(self.freq).collect()}
+        numeric = [s.position for s in self.specs if s.numeric and (first[s.position]["nv"] or 0) > 0]
+        if not numeric:
+            return {p: {**m, "std": None, "q1": None, "median": None, "q3": None} for p, m in first.items()}
+        big = [p for p in numeric if first[p]["distinct"] > BUCKET_VALUES]
+        small = [p for p in numeric if p not in big]
+        means = self.spark.createDataFrame([(self.name, p, first[p]["mean"]) for p in numeric],
+                                           "ds string, pos int, mean double")
+        second = {r["pos"]: r.asDict() for r in second_moments(self.freq, F.broadcast(means), small).collect()}
+        if big:
+            moments = self.spark.createDataFrame([(self.name, p, int(first[p]["nv"])) for p in big],
+                                                 "ds string, pos int, nv long")
+            wide = max(first[p]["distinct"] for p in big)
+            for r in exact_quantiles(self.freq.where(F.col("pos").isin(big)), moments, QUARTILES, wide).collect():
+                second[r["pos"]].update(q1=r["q_0"], median=r["q_1"], q3=r["q_2"])
+        out = {}
+        for p, m in first.items():
+            sec = second.get(p, {})
+            nv = m["nv"] or 0
+            ss = sec.get("ss")
+            std = math.sqrt(ss / (nv - 1)) if nv >= 2 and ss is not None else None
+            out[p] = {**m, "std": std, "q1": sec.get("q1"), "median": sec.get("median"), "q3": sec.get("q3")}
+        return out
 
     @cached_property
     def row_count(self) -> int:

@@ -176,3 +176,16 @@ def test_per_dataset_scores_round_like_python(spark):
     got = [r[0] for r in spark.createDataFrame([(92.35,), (92.25,), (84.96,)], "x double")
            .select(round_one_place("x")).collect()]
     assert got == [round(92.35, 1), round(92.25, 1), round(84.96, 1)] == [92.3, 92.2, 85.0]
+
+
+def test_profile_mixes_quartile_methods_per_column(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    wide = rng.normal(0, 100, 2000).round(2)
+    narrow = rng.integers(0, 5, 2000)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(wide, narrow)], "wide double, narrow long")
+    monkeypatch.setattr(prof, "BUCKET_VALUES", 100)
+    p = TableProfile(df)
+    for name, values in (("wide", wide), ("narrow", narrow)):
+        c = p.column(name)
+        assert [c["q1"], c["median"], c["q3"]] == pytest.approx(numpy_quartiles(values))
+        assert c["std"] == pytest.approx(float(np.std(values, ddof=1)))
