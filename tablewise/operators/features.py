@@ -84,13 +84,16 @@ def one_hot_encode(df: DataFrame, nan_indicator: bool = True) -> tuple[DataFrame
         df.select(F.inline(F.array(*entries)))
         .groupBy("c", "v")
         .agg(F.count(F.lit(1)).alias("n"))
+        .persist()
     )
     width = counts.groupBy("c").agg(F.count("v").alias("u")).where(F.col("u") > MAX_ONE_HOT_VALUES).collect()
     if width:
+        counts.unpersist()
         raise ValueError(f"one-hot vocabulary too large for {[r['c'] for r in width]}")
     vocab: dict[str, list[tuple]] = {c: [] for c in strings}
     for r in counts.collect():
         vocab[r["c"]].append((r["v"], r["n"]))
+    counts.unpersist()
     rows, exprs = [], []
     for f in df.schema.fields:
         c = f.name
