@@ -359,27 +359,31 @@ def missing_and_bytes(df: DataFrame) -> dict:
     """Rows, missing cells and logical bytes of a table in one aggregate,
     without building a frequency table (for wide derived tables).
 
-    Each row first sums its own missing flags and byte widths, so the
-    aggregate has three outputs however wide the table is and stays in
-    generated code.
+    Per column: non-null count (times the type width for fixed-width types),
+    NaN count for floating columns, byte sum for strings and binaries.
     """
     from tablewise.functions.types import type_width
 
-    missing_terms, byte_terms = [], []
-    for f in df.schema.fields:
+    fields = df.schema.fields
+    if not fields:
+        return {"rows": df.count(), "columns": 0, "missing_cells": 0, "bytes": 0}
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
         c = qcol(f.name)
-        missing_terms.append(F.when(is_missing(c, f.dataType), 1).otherwise(0))
+        aggs.append(F.count(c).alias(f"n{i}"))
+        if kind(f.dataType) == "floating":
+            aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}"))
         if kind(f.dataType) in ("string", "binary"):
-            byte_terms.append(F.coalesce(F.octet_length(c).cast("long"), F.lit(0).cast("long")))
+            aggs.append(F.sum(F.octet_length(c)).alias(f"b{i}"))
+    r = df.agg(*aggs).collect()[0].asDict()
+    rows = int(r["__rows"])
+    missing = 0
+    nbytes = 0
+    for i, f in enumerate(fields):
+        nn = int(r[f"n{i}"])
+        missing += rows - nn + int(r.get(f"x{i}") or 0)
+        if f"b{i}" in r:
+            nbytes += int(r[f"b{i}"] or 0)
         else:
-            byte_terms.append(F.when(c.isNotNull(), F.lit(type_width(f.dataType) or 0)).otherwise(0).cast("long"))
-    n = len(df.schema.fields)
-    if n == 0:
-        return {"rows": df.count(), "columns": 0, "missing_cells": 0, "bytes": 0}
-    per_row = df.select(
-        sum(missing_terms[1:], missing_terms[0]).cast("long").alias("m"),
-        sum(byte_terms[1:], byte_terms[0]).alias("b"),
-    )
-    r = per_row.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("m"), F.lit(0)).alias("m"),
-                    F.coalesce(F.sum("b"), F.lit(0)).alias("b")).collect()[0]
-    return {"rows": int(r["rows"]), "columns": n, "missing_cells": int(r["m"]), "bytes": int(r["b"])}
+            nbytes += nn * (type_width(f.dataType) or 0)
+    return {"rows": rows, "columns": len(fields), "missing_cells": missing, "bytes": nbytes}
