@@ -321,7 +321,7 @@ def target_balance(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 10_000) -> DataFrame:
+def approx_column_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 1_000) -> DataFrame:
     """Sketch-based profile in a single pass with no shuffle of rows.
 
     Each column gets its exact non-null count and a HyperLogLog++ distinct
