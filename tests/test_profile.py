@@ -189,3 +189,21 @@ def test_profile_mixes_quartile_methods_per_column(spark, monkeypatch):
         c = p.column(name)
         assert [c["q1"], c["median"], c["q3"]] == pytest.approx(numpy_quartiles(values))
         assert c["std"] == pytest.approx(float(np.std(values, ddof=1)))
+
+
+def test_profile_sample_is_exact_reproducible_and_drawn_from_the_input(spark):
+    from collections import Counter
+
+    from tablewise.operators.sample import profile_sample
+
+    rows = [(i % 97, f"r{i % 13}") for i in range(3000)] + [(None, None)] * 5
+    df = spark.createDataFrame(rows, "a long, b string")
+    first = profile_sample(df, size=400, seed=42, threshold=1000).collect()
+    again = profile_sample(df, size=400, seed=42, threshold=1000).collect()
+    assert len(first) == 400 and {r["sample_size"] for r in first} == {400}
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
+    have = Counter(rows)
+    took = Counter((r["a"], r["b"]) for r in first)
+    assert all(have[k] >= n for k, n in took.items())
+    small = profile_sample(df, size=400, seed=42, threshold=5000).collect()
+    assert len(small) == len(rows)
