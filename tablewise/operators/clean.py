@@ -9,21 +9,20 @@ and scaling touch only flagged numeric columns.
 :func:`clean_table` chains the steps in the order drop constants, tiered
 imputation, outlier capping, deduplication, robust scaling, then type
 narrowing and categorical marking, refitting each step on the table as it
-stands.  The deduplicated table is materialised (checkpointed when a
-checkpoint folder is configured) so later fits do not replay the whole
-lineage.
+stands.  The deduplicated table is written to the shared folder, so later
+fits do not replay the whole lineage.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.expressions import qcol
+from tablewise.functions.storage import stored
 from tablewise.functions.types import NUMERIC_KINDS, kind, type_name
 from tablewise.operators.profile import TableProfile
 
@@ -343,17 +342,6 @@ def encode_categories(df: DataFrame, profile: TableProfile | None = None, ratio:
 # ---------------------------------------------------------------------------
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: a reliable checkpoint when the session has a
-    checkpoint folder, else a memory-and-disk persist."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 @dataclass
 class CleaningResult:
     df: DataFrame
@@ -394,13 +382,13 @@ def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningR
     steps["cap"] = s
     cur = s.df
     if had_repeats:
-        cur = materialize(cur.dropDuplicates())
+        cur = stored(cur.dropDuplicates())
         rows = cur.count()
         # Capping merges values, so count what deduplication removed now.
         removed = p0.row_count - rows
         steps["dedupe"] = Step(cur, [_entry("drop_duplicates", None, removed, 0)], [{"removed": removed}])
     else:
-        cur = materialize(cur)
+        cur = stored(cur)
         rows = p0.row_count
     p2 = TableProfile(_numeric_part(cur))
     s = robust_scale(cur, p2)
@@ -443,7 +431,7 @@ class _SubProfile:
 def clean_basic(df: DataFrame) -> DataFrame:
     """Fallback cleaner: distinct rows, then every numeric column's gaps
     filled with its median in the deduplicated table."""
-    distinct = materialize(df.dropDuplicates())
+    distinct = stored(df.dropDuplicates())
     p = TableProfile(distinct)
     repl = {}
     for c in p.columns:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.expressions import is_present, qcol, value_text
-from tablewise.operators.clean import materialize
+from tablewise.functions.storage import stored
 from tablewise.operators.features import (
     attach_key_aggregates,
     key_aggregates,
@@ -138,7 +138,7 @@ def outer_merge(
         right = df.select(*[qcol(c).alias(renames.get(c, c)) for c in df.columns])
         joined = full_outer_on_key(acc, right, key)
         if compare:
-            joined = materialize(joined)
+            joined = stored(joined)
             aggs = [F.count(F.lit(1)).alias("rows"),
                     F.count_distinct(qcol(key)).alias("keys"),
                     F.max(qcol(key).isNull().cast("int")).alias("has_null")]

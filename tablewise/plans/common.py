@@ -7,20 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.functions.storage import shared_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
-
-
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/tablewise/{job}/{uuid.uuid4().hex}"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablewise.operators import report
 from tablewise.operators.profile import column_statistics, frequency_table, outlier_counts
 from tablewise.operators.score import score_frame
-from tablewise.plans.common import job_folder, read_table, shared_folder
+from tablewise.functions.storage import shared_folder
+from tablewise.plans.common import job_folder, read_table
 from tablewise.sources import uploads
 from tablewise.sources.files import write_csv
 
