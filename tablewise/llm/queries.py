@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import bpe, decontaminate, repeats, shards
+from tablewise.llm import bpe, decontaminate, quality, repeats, shards
 from tablewise.plans.common import read_table
 
 
@@ -59,3 +59,15 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return repeats.remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Text figures of every document, and whether it is worth keeping."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    rules = quality.writing_rules()
+    order = quality.order_rules(quality.with_text_figures(quality.sampled(docs)), rules)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rules = {"base": F.col("base_failed"), **rules}
+    judged = quality.reject_by_cascade(quality.with_text_figures(docs).withColumn("base_failed", failed), rules, ["base", *order])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         F.col("rejected_by").isNull().alias("kept"))
