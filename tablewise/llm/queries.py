@@ -10,9 +10,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import bpe, decontaminate, quality, repeats, shards
+from tablewise.llm import bpe, decontaminate, licenses, quality, repeats, shards, toxicity
 from tablewise.plans.common import read_table
 
+#: Probability from which a document counts as toxic.
+TOXIC = 0.3
+
 
 def _digest(values: Column, separator: str) -> Column:
     """SHA-256 of an array's elements, joined."""
@@ -71,3 +74,34 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     judged = quality.reject_by_cascade(quality.with_text_figures(docs).withColumn("base_failed", failed), rules, ["base", *order])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          F.col("rejected_by").isNull().alias("kept"))
+
+
+def is_held_out(key: str = "doc_id") -> Column:
+    """A fixed quarter of all documents, whose labels no model may see."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is toxic, learned from labels outside the
+    held-out quarter."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~is_held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", F.coalesce(is_held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that every document names or puts itself under."""
+    found = licenses.find_licenses(read_table(spark, tables, "documents").select("doc_id", "text"))
+    starts, named = F.col("phrases.start"), F.col("phrases.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    covered = F.coalesce(F.array_max("notices.covered"), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, F.col("notices.label"))).alias("labels"),
+        F.least(F.greatest(covered, F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)), F.lit(1.0)).alias("score"))
