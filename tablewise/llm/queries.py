@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import bpe, decontaminate, licenses, quality, repeats, shards, toxicity
+from tablewise.llm import bpe, decontaminate, licenses, lines, quality, repeats, shards, toxicity
 from tablewise.plans.common import read_table
 
 #: Probability from which a document counts as toxic.
@@ -105,3 +105,10 @@ def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
         F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
         joined(named).alias("base_labels"), joined(F.concat(named, F.col("notices.label"))).alias("labels"),
         F.least(F.greatest(covered, F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)), F.lit(1.0)).alias("score"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that an earlier one, or an earlier
+    place in the same, already holds in the same or nearly the same words."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
