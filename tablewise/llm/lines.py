@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.storage import stored
 from tablewise.llm.components import connected_components
+from tablewise.llm.joins import join_few
 
 #: A shingle starts where a word starts; it has eight characters and the rest
 #: of the word that the eighth stands in.
@@ -23,8 +24,6 @@ SHINGLE = r"(?s)(?<!\S)(?=(\S.{0,7}\S*))"
 #: Bands and minimum hashes in each: lines of similarity 0.8 meet with probability 0.995.
 BANDS, BAND_SIZE = 8, 3
 SIMILARITY = 0.8
-#: Up to so many rows (about 16 bytes each), a side of a join is broadcast.
-BROADCAST_ROWS = 500_000
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -45,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     places = lines.select("digest", "id", "at")
     groups = groups.select(F.col("id").alias("digest"), "component")
-    places = stored(_joined(places, groups, "digest", "left").select(
+    places = stored(join_few(places, groups, "digest", "left").select(
         F.coalesce("component", "digest").alias("group"), "id", "at"))
     first = places.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = places.join(first, "group").where(F.struct("id", "at") != F.col("first"))
@@ -64,12 +63,6 @@ def _shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def _joined(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
-    """Join a table that is usually small: without a shuffle while it is."""
-    few = stored(few)
-    return rows.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, key, how)
-
-
 def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) between the digests of similar lines."""
     draw = random.Random(11)
@@ -86,11 +79,11 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     centres = bands.groupBy("band").agg(
         F.min(F.col("digest").bitwiseXOR(F.col("band"))).alias("nearest"), F.count("*").alias("n")).where("n > 1").select(
         "band", F.col("nearest").bitwiseXOR(F.col("band")).alias("b"))
-    pairs = stored(_joined(bands, centres, "band", "inner").where("digest != b").select(
+    pairs = stored(join_few(bands, centres, "band").where("digest != b").select(
         F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct())
 
     wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    sets = stored(_joined(lines.select("digest", "line"), wanted, "digest", "inner").dropDuplicates(["digest"]).select(
+    sets = stored(join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"]).select(
         "digest", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")))
     both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("set").alias("left")), "a")
             .join(sets.select(F.col("digest").alias("b"), F.col("set").alias("right")), "b"))

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import bpe, decontaminate, licenses, lines, quality, repeats, shards, toxicity
+from tablewise.llm import bpe, decontaminate, jaccard, licenses, lines, personal, quality, repeats, shards, toxicity
 from tablewise.plans.common import read_table
 
 #: Probability from which a document counts as toxic.
@@ -112,3 +112,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     place in the same, already holds in the same or nearly the same words."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    found = personal.find_personal_data(read_table(spark, tables, "documents").select("doc_id", "text"))
+    forms = personal.KINDS[:-1]
+    return found.select("doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in forms],
+                        F.sha2(personal.span_list(*forms), 256).alias("base_sha256"),
+                        personal.span_list(*personal.KINDS).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return jaccard.near_duplicates(docs).withColumnRenamed("component", "component_id")
