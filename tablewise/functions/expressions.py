@@ -79,7 +79,8 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     if k == "binary":
         return F.hex(c)
     if k == "other":
-        return F.to_json(F.struct(c.alias("v"))).substr(6, 1 << 30)
+        text = F.to_json(F.struct(c.alias("v")))  # {"v":...}
+        return text.substr(F.lit(6), F.length(text) - 6)
     return c.cast("string")
 
 

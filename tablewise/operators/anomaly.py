@@ -93,7 +93,7 @@ def isolation_forest_scores(df: DataFrame, key: str, trees: int = 100, sample_si
     total = clean.count()
     psi = min(sample_size, total)
     fraction = min(1.0, 2.0 * trees * psi / max(total, 1)) if total else 0.0
-    pool = clean.sample(fraction=fraction, seed=seed).select(*names).limit(2 * trees * psi).toPandas()
+    pool = clean.sample(fraction=fraction, seed=seed).select(*names).toPandas()
     xs = pool.to_numpy(dtype=float)
     medians = np.nanmedian(xs, axis=0) if len(xs) else np.zeros(len(names))
     medians = np.where(np.isnan(medians), 0.0, medians)

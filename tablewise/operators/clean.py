@@ -67,7 +67,7 @@ def drop_constant_columns(df: DataFrame, profile: TableProfile | None = None) ->
 def drop_sparse_columns(df: DataFrame, profile: TableProfile | None = None, threshold: float = 50.0) -> Step:
     """Drop columns more than ``threshold`` percent missing."""
     p = _profile(df, profile)
-    sparse = [c for c in p.basic_columns if c["missing_pct"] > threshold]
+    sparse = [c for c in p.counted_columns if c["missing_pct"] > threshold]
     log = [_entry("drop_sparse", c["column_name"], c["missing_count"], c["position"],
                   missing_pct=c["missing_pct"]) for c in sparse]
     return Step(df.drop(*[c["column_name"] for c in sparse]), log, sparse)
@@ -104,7 +104,7 @@ def _fill_mode(df: DataFrame, c: dict, value: str | None):
 def _impute(df: DataFrame, p: TableProfile, plan: dict[str, str]) -> Step:
     """Apply a column -> method plan ('median', 'mean', 'mode', 'drop')."""
     by_name = {c["column_name"]: c for c in p.columns if c["column_name"] in plan} if any(
-        m == "median" for m in plan.values()) else {c["column_name"]: c for c in p.basic_columns if c["column_name"] in plan}
+        m == "median" for m in plan.values()) else {c["column_name"]: c for c in p.counted_columns if c["column_name"] in plan}
     mode_cols = [by_name[n] for n, m in plan.items() if m == "mode"]
     modes = _modes(p, mode_cols)
     repl, drops, log, details = {}, [], [], []
@@ -150,27 +150,27 @@ def impute_tiered(df: DataFrame, profile: TableProfile | None = None) -> Step:
     the median when 10 < m <= 50 and the mean when m <= 10; other columns
     the mode.  All statistics come from one profile of the input."""
     p = _profile(df, profile)
-    plan = {c["column_name"]: t for c in p.basic_columns if (t := _tier(c)) is not None}
+    plan = {c["column_name"]: t for c in p.counted_columns if (t := _tier(c)) is not None}
     return _impute(df, p, plan)
 
 
 def impute_median(df: DataFrame, profile: TableProfile | None = None) -> Step:
     p = _profile(df, profile)
-    plan = {c["column_name"]: "median" for c in p.basic_columns
+    plan = {c["column_name"]: "median" for c in p.counted_columns
             if c["kind"] in NUMERIC_KINDS and 10 < c["missing_pct"] <= 50}
     return _impute(df, p, plan)
 
 
 def impute_mean(df: DataFrame, profile: TableProfile | None = None) -> Step:
     p = _profile(df, profile)
-    plan = {c["column_name"]: "mean" for c in p.basic_columns
+    plan = {c["column_name"]: "mean" for c in p.counted_columns
             if c["kind"] in NUMERIC_KINDS and 0 < c["missing_pct"] <= 10}
     return _impute(df, p, plan)
 
 
 def impute_mode(df: DataFrame, profile: TableProfile | None = None) -> Step:
     p = _profile(df, profile)
-    plan = {c["column_name"]: "mode" for c in p.basic_columns
+    plan = {c["column_name"]: "mode" for c in p.counted_columns
             if c["kind"] not in NUMERIC_KINDS and c["kind"] not in ("binary", "other") and 0 < c["missing_pct"] <= 50}
     return _impute(df, p, plan)
 
@@ -423,6 +423,10 @@ class _SubProfile:
     def basic_columns(self):
         return [c for c in self._parent.basic_columns if c["column_name"] in self._keep]
 
+    @property
+    def counted_columns(self):
+        return [c for c in self._parent.counted_columns if c["column_name"] in self._keep]
+
     @property
     def columns(self):
         return [c for c in self._parent.columns if c["column_name"] in self._keep]

@@ -40,7 +40,7 @@ def missing_by_column(df: DataFrame, profile: TableProfile | None = None) -> Dat
     p = _profile(df, profile)
     return _frame(
         df,
-        [(c["column_name"], c["position"], c["missing_count"], float(c["missing_pct"])) for c in p.basic_columns],
+        [(c["column_name"], c["position"], c["missing_count"], float(c["missing_pct"])) for c in p.counted_columns],
         "column_name string, position int, missing_count bigint, missing_pct double",
     )
 
@@ -55,8 +55,8 @@ def table_completeness(df: DataFrame, profile: TableProfile | None = None) -> Da
 
 def duplicate_rows(df: DataFrame, profile: TableProfile | None = None) -> DataFrame:
     p = _profile(df, profile)
-    n = p.row_count
-    return _frame(df, [(p.duplicate_rows, 100.0 * p.duplicate_rows / n if n else 0.0)],
+    repeated, n = p.duplicate_rows, p.row_count  # the first gives the second
+    return _frame(df, [(repeated, 100.0 * repeated / n if n else 0.0)],
                   "duplicate_rows bigint, duplicate_pct double")
 
 
@@ -80,7 +80,7 @@ def column_cardinality(df: DataFrame, profile: TableProfile | None = None) -> Da
 
 def empty_columns(df: DataFrame, profile: TableProfile | None = None) -> DataFrame:
     p = _profile(df, profile)
-    return _frame(df, [(c["column_name"], c["position"]) for c in p.basic_columns if c["non_null"] == 0],
+    return _frame(df, [(c["column_name"], c["position"]) for c in p.counted_columns if c["non_null"] == 0],
                   "column_name string, position int")
 
 
@@ -186,7 +186,7 @@ def zscore_outlier_counts(df: DataFrame, profile: TableProfile | None = None) ->
 def variation_coefficients(df: DataFrame, profile: TableProfile | None = None) -> DataFrame:
     p = _profile(df, profile)
     cvs = []
-    for c in p.basic_columns:
+    for c in p.summary_columns:
         if c["kind"] not in NUMERIC_KINDS or c["std"] is None or not c["mean"]:
             continue
         cv = c["std"] / c["mean"]
@@ -198,29 +198,11 @@ def variation_coefficients(df: DataFrame, profile: TableProfile | None = None) -
 
 def data_footprint(df: DataFrame, profile: TableProfile | None = None) -> DataFrame:
     p = _profile(df, profile)
-    total = sum(c["bytes"] for c in p.basic_columns)
-    return _frame(df, [(c["column_name"], c["bytes"], total) for c in p.basic_columns],
+    total = sum(c["bytes"] for c in p.counted_columns)
+    return _frame(df, [(c["column_name"], c["bytes"], total) for c in p.counted_columns],
                   "column_name string, bytes bigint, total_bytes bigint")
 
 
-def logical_bytes(df: DataFrame) -> int:
-    """Logical size without a full profile: one aggregate over the rows."""
-    aggs = []
-    for f in df.schema.fields:
-        c = qcol(f.name)
-        k = kind(f.dataType)
-        if k in ("string", "binary"):
-            aggs.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).cast("long"))
-        else:
-            from tablewise.functions.types import type_width
-
-            aggs.append((F.count(c) * F.lit(type_width(f.dataType) or 0)).cast("long"))
-    if not aggs:
-        return 0
-    row = df.agg(*[a.alias(f"b{i}") for i, a in enumerate(aggs)]).collect()[0]
-    return int(sum(row))
-
-
 def _pair_moments(names: list[str], means: list[float]):
     """mapInPandas function: per partition, co-moment sums of every column
     pair over rows where both values are present, as one row per pair."""

@@ -29,10 +29,6 @@ SENTINEL_COLUMNS = [
 ]
 NO_DATE = 365243
 
-# Largest vocabulary one-hot encoding accepts for a column; wider columns are
-# refused rather than truncated.
-MAX_ONE_HOT_VALUES = 10_000
-
 
 def _lookup(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
@@ -71,8 +67,9 @@ def one_hot_encode(df: DataFrame, nan_indicator: bool = True) -> tuple[DataFrame
 
     Returns the encoded table and one row per indicator
     ``(source_column, indicator_column, value, ones)``.  Vocabularies come
-    from one grouped count; a column with more than
-    ``MAX_ONE_HOT_VALUES`` values is refused.
+    from one grouped count and become columns, whatever their number.  An
+    indicator whose name is taken, as that of nulls is by a text ``nan``,
+    gets underscores added.
     """
     strings = [f.name for f in df.schema.fields if kind(f.dataType) == "string"]
     spark = df.sparkSession
@@ -84,17 +81,18 @@ def one_hot_encode(df: DataFrame, nan_indicator: bool = True) -> tuple[DataFrame
         df.select(F.inline(F.array(*entries)))
         .groupBy("c", "v")
         .agg(F.count(F.lit(1)).alias("n"))
-        .persist()
     )
-    width = counts.groupBy("c").agg(F.count("v").alias("u")).where(F.col("u") > MAX_ONE_HOT_VALUES).collect()
-    if width:
-        counts.unpersist()
-        raise ValueError(f"one-hot vocabulary too large for {[r['c'] for r in width]}")
     vocab: dict[str, list[tuple]] = {c: [] for c in strings}
     for r in counts.collect():
         vocab[r["c"]].append((r["v"], r["n"]))
-    counts.unpersist()
-    rows, exprs = [], []
+    rows, exprs, taken = [], [], {f.name for f in df.schema.fields if f.name not in vocab}
+
+    def free(name: str) -> str:
+        while name in taken:
+            name += "_"
+        taken.add(name)
+        return name
+
     for f in df.schema.fields:
         c = f.name
         if c not in vocab:
@@ -103,12 +101,13 @@ def one_hot_encode(df: DataFrame, nan_indicator: bool = True) -> tuple[DataFrame
         values = sorted((v for v in vocab[c] if v[0] is not None), key=lambda t: t[0])
         nulls = sum(n for v, n in vocab[c] if v is None)
         for v, n in values:
-            ind = f"{c}_{v}"
+            ind = free(f"{c}_{v}")
             exprs.append(F.when(qcol(c) == F.lit(v), 1).otherwise(0).cast("tinyint").alias(ind))
             rows.append((c, ind, v, int(n)))
         if nan_indicator:
-            exprs.append(F.when(qcol(c).isNull(), 1).otherwise(0).cast("tinyint").alias(f"{c}_nan"))
-            rows.append((c, f"{c}_nan", None, int(nulls)))
+            ind = free(f"{c}_nan")
+            exprs.append(F.when(qcol(c).isNull(), 1).otherwise(0).cast("tinyint").alias(ind))
+            rows.append((c, ind, None, int(nulls)))
     return df.select(*exprs), spark.createDataFrame(rows, schema)
 
 

@@ -181,8 +181,9 @@ def resolve_conflicts(merged: MergeResult | DataFrame, sources: list[str] | None
     """Collapse each clashing column into its unsuffixed name, taking the
     first non-null of the base value and its suffixed copies in source order."""
     df = merged.df if isinstance(merged, MergeResult) else merged
-    n = n_sources or (len(merged.source_names) if isinstance(merged, MergeResult) else 10)
     cols = df.columns
+    # A plain table does not say how many sources it had; no more than columns.
+    n = n_sources or (len(merged.source_names) if isinstance(merged, MergeResult) else len(cols))
     suffixed = {}
     for c in cols:
         for i in range(1, n):
@@ -380,14 +381,16 @@ def merge_report(merged: MergeResult) -> dict:
                               lambda: int(duplicate_row_count(df).collect()[0]["duplicate_rows"]))
     n, w = light["rows"], light["columns"]
     cells = n * w
-    feature_names = [c for c in df.columns if c in set(merged.features)]
+    made = {f + s for f in merged.features for s in ["", *map(suffix_source, range(1, len(merged.source_names)))]}
+    feature_names = [c for c in df.columns if c in made]
     return {
         "total_rows": n,
         "total_columns": w,
         "sources": len(merged.source_names),
         "joins": len(merged.source_names) - 1,
         "duplicate_key_conflicts": sum(s.duplicate_key_conflicts for s in merged.steps),
-        "value_conflicts": sum(sum(s.conflicts.values()) for s in merged.steps),
+        "value_conflicts": sum(
+            n for s in merged.steps for c, n in s.conflicts.items() if c not in merged.features),
         "features_created": len(feature_names),
         "feature_names": feature_names[:10],
         "completeness_pct": 100.0 * (1 - light["missing_cells"] / cells) if cells else 100.0,

@@ -371,16 +371,20 @@ class TableProfile:
     def freq(self) -> DataFrame:
         return frequency_table(cells_of(self.df, self.name, self.specs)).persist()
 
+    @cached_property
+    def _first(self) -> dict[int, dict]:
+        """Counts, cardinality, means and ranges, from the frequency table."""
+        return {r["pos"]: r.asDict() for r in first_moments(self.freq).collect()}
+
     @cached_property
     def _moments(self) -> dict[int, dict]:
-        """Column statistics in two aggregates over the frequency table.
+        """Deviations and quartiles besides, in a second aggregate.
 
-        The first gives counts and means; the quartile method is then chosen
-        per column from its distinct count: a weighted percentile while it
-        has at most ``BUCKET_VALUES`` values, the bucketed rank search
-        beyond that.
+        The quartile method is chosen per column from its distinct count: a
+        weighted percentile while it has at most ``BUCKET_VALUES`` values, the
+        bucketed rank search beyond that.
         """
-        first = {r["pos"]: r.asDict() for r in first_moments(self.freq).collect()}
+        first = self._first
         numeric = [s.position for s in self.specs if s.numeric and (first[s.position]["nv"] or 0) > 0]
         if not numeric:
             return {p: {**m, "std": None, "q1": None, "median": None, "q3": None} for p, m in first.items()}
@@ -404,12 +408,51 @@ class TableProfile:
             out[p] = {**m, "std": std, "q1": sec.get("q1"), "median": sec.get("median"), "q3": sec.get("q3")}
         return out
 
+    @cached_property
+    def _repeats(self) -> tuple[int, int]:
+        return tuple(duplicate_row_count(self.df).first())
+
     @cached_property
     def row_count(self) -> int:
-        if not self.specs:
-            return self.df.count()
-        any_pos = next(iter(self._moments.values()))
-        return int(any_pos["missing"] + any_pos["non_null"])
+        """Taken from whatever has been computed already, else a plain count."""
+        if "_first" in self.__dict__ and self._first:
+            any_pos = next(iter(self._first.values()))
+            return int(any_pos["missing"] + any_pos["non_null"])
+        if "_repeats" in self.__dict__:
+            return int(self._repeats[0])
+        return self.df.count()
+
+    @cached_property
+    def summary_columns(self) -> list[dict]:
+        """Missing counts, means, deviations, ranges and bytes of every column
+        in one aggregate over the rows, without the frequency table."""
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for s in self.specs:
+            col, i = qcol(s.name), s.position
+            present = ~is_missing(col, s.dtype)
+            aggs.append(F.count_if(present).alias(f"n{i}"))
+            if s.numeric:
+                v = F.when(present, normalized_double(col))
+                aggs += [f(v).alias(f"{k}{i}") for k, f in (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]
+            elif s.kind in ("string", "binary"):
+                aggs.append(F.sum(F.octet_length(col)).alias(f"bytes{i}"))
+        r = self.df.agg(*aggs).first().asDict()
+        n, out = r["rows"], []
+        for s in self.specs:
+            i, filled = s.position, r[f"n{s.position}"]
+            nbytes = r.get(f"bytes{i}") if s.kind in ("string", "binary") else filled * (type_width(s.dtype) or 0)
+            out.append({
+                "column_name": s.name, "position": i, "data_type": s.type_name, "kind": s.kind, "row_count": n,
+                "missing_count": n - filled, "missing_pct": (100.0 * (n - filled) / n) if n else 0.0, "non_null": filled,
+                "mean": r.get(f"mean{i}"), "std": r.get(f"std{i}"), "min": r.get(f"min{i}"), "max": r.get(f"max{i}"),
+                "bytes": int(nbytes or 0)})
+        return out
+
+    @property
+    def counted_columns(self) -> list[dict]:
+        """Missing counts, means and bytes by the cheapest way: from the
+        frequency table if it is there already."""
+        return self.basic_columns if "_first" in self.__dict__ else self.summary_columns
 
     @cached_property
     def _quantiles(self) -> dict[int, tuple]:
@@ -440,7 +483,7 @@ class TableProfile:
 
     @cached_property
     def duplicate_rows(self) -> int:
-        return int(duplicate_row_count(self.df).collect()[0]["duplicate_rows"])
+        return int(self._repeats[1])
 
     # -- assembled results -------------------------------------------------
 
@@ -452,11 +495,12 @@ class TableProfile:
 
     @cached_property
     def basic_columns(self) -> list[dict]:
-        """Counts, cardinality, moments and bytes; no quantiles or outliers."""
+        """Counts, cardinality, means and bytes; no deviations, quartiles or outliers."""
+        first = self._first
         n = self.row_count
         out = []
         for s in self.specs:
-            m = self._moments[s.position]
+            m = first[s.position]
             distinct = int(m["distinct"])
             width = type_width(s.dtype)
             if s.kind == "string":
@@ -480,7 +524,6 @@ class TableProfile:
                     "distinct_count": distinct,
                     "distinct_ratio": (distinct / n) if n else 0.0,
                     "mean": m["mean"] if s.numeric else None,
-                    "std": m["std"] if s.numeric else None,
                     "min": m["vmin"] if s.numeric else None,
                     "max": m["vmax"] if s.numeric else None,
                     "bytes": nbytes,
@@ -492,7 +535,7 @@ class TableProfile:
     def columns(self) -> list[dict]:
         out = []
         for c in self.basic_columns:
-            c = dict(c)
+            c = {**c, "std": self._moments[c["position"]]["std"]}
             q = self._quantiles.get(c["position"])
             if q is not None:
                 q1, med, q3 = q
@@ -517,7 +560,7 @@ class TableProfile:
 
     @property
     def missing_cells(self) -> int:
-        return sum(c["missing_count"] for c in self.basic_columns)
+        return sum(c["missing_count"] for c in self.counted_columns)
 
     @property
     def anomalies(self) -> int:

@@ -151,8 +151,7 @@ def binary_rule_checks(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -
 
 
 def duplicate_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> dict:
-    n = profile.row_count
-    dup = profile.duplicate_rows
+    dup, n = profile.duplicate_rows, profile.row_count
     pct = 100.0 * dup / n if n else 0.0
     return {"duplicate_rows": dup, "duplicate_pct": pct,
             "penalty": min(policy.duplicate_scale * pct, policy.duplicate_cap)}
@@ -165,7 +164,7 @@ def constant_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) ->
 
 def missing_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> dict:
     shares = [min(policy.missing_scale * c["missing_pct"], policy.missing_cap)
-              for c in profile.basic_columns if c["missing_count"] > 0]
+              for c in profile.counted_columns if c["missing_count"] > 0]
     return {"missing_columns": len(shares), "penalty": min(sum(shares), policy.missing_cap) if shares else 0.0}
 
 

@@ -23,33 +23,23 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+#: Options under which a written file reads back as the same values: blanks
+#: stay, an empty text is quoted and a null is not, times keep microseconds.
+LOSSLESS = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header line of the column names, fields with commas, quotes or line
     breaks quoted with doubled quotes, nulls as empty fields, no index."""
-    (
-        csv_ready(df)
-        .write.mode(mode)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("quoteAll", False)
-        .option("escapeQuotes", True)
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+    csv_ready(df).write.mode(mode).options(**LOSSLESS, escapeQuotes=True, lineSep="\n").csv(path)
 
 
 def read_csv_back(spark, path: str, schema) -> DataFrame:
     """Read files written by :func:`write_csv` with a known schema."""
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .schema(schema)
-        .csv(path)
-    )
+    # An empty field without quotes takes the null mark, which no text equals.
+    marks = {"emptyValue": "", "nullValue": "\0"}
+    return spark.read.options(**LOSSLESS | marks, multiLine=True).schema(schema).csv(path)
