@@ -10,13 +10,14 @@ that lower-case words and mark their ends.
 
 from __future__ import annotations
 
-import heapq
 import json
 import unicodedata
 from array import array
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -26,19 +27,25 @@ from tablewise.llm.batches import with_batch_columns
 REMEMBERED = 300_000
 #: Longer ones are encoded anew each time.
 REMEMBERED_LENGTH = 64
+#: Bits that hold any id.
+ID_BITS = 24
 
 
 class _Remembered(dict):
-    """Results of a function of a string, up to a bounded number."""
+    """Results of a function of a string, up to a bounded number.  When full,
+    it starts anew but takes back what is asked for again."""
 
     def __init__(self, function):
         super().__init__()
-        self.function = function
+        self.function, self.older = function, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
         if len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -68,8 +75,9 @@ class Vocabulary:
         characters = _byte_characters()
         self.inner = [ids[c] for c in characters]
         self.last = [ids[c + end] for c in characters]
-        #: Pair of ids: its rank and the id of the merged symbol.
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        #: Two ids in one number: the pair's rank and the merged id, likewise.
+        self.merges = {ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b]
+                       for rank, (a, b) in enumerate(model["merges"])}
         self.pieces = regex.compile(cut["pattern"]["Regex"])
         self.special = special
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -103,29 +111,36 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of the symbols that are left of ``word`` when no merge applies."""
-        n, merges = len(word), self.merges
+        n, merge_of = len(word), self.merges.get
         symbols = [self.inner[b] for b in word]
         symbols[-1] = self.last[word[-1]]
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         # An entry is rank * n + position of the left symbol: best rank first, then leftmost.
-        queue = [merges[pair][0] * n + i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-        heapq.heapify(queue)
+        found = [merge_of(a << ID_BITS | b) for a, b in zip(symbols, symbols[1:])]
+        queue = [(m >> ID_BITS) * n + i for i, m in enumerate(found) if m is not None]
+        heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
+            entry = heappop(queue)
+            i = entry % n
             j = after[i]
-            found = merges.get((symbols[i], symbols[j])) if j < n else None
-            if found is None or found[0] != rank:
+            if j >= n or symbols[i] < 0:
+                continue
+            m = merge_of(symbols[i] << ID_BITS | symbols[j])
+            if m is None or m >> ID_BITS != entry // n:
                 continue  # one of the two has been merged since
-            new = symbols[i] = found[1]
+            new = symbols[i] = m & ((1 << ID_BITS) - 1)
             symbols[j] = -1
             j = after[i] = after[j]
             if j < n:
                 before[j] = i
-                if (new, symbols[j]) in merges:
-                    heapq.heappush(queue, merges[new, symbols[j]][0] * n + i)
+                m = merge_of(new << ID_BITS | symbols[j])
+                if m is not None:
+                    heappush(queue, (m >> ID_BITS) * n + i)
             h = before[i]
-            if h >= 0 and (symbols[h], new) in merges:
-                heapq.heappush(queue, merges[symbols[h], new][0] * n + h)
+            if h >= 0:
+                m = merge_of(symbols[h] << ID_BITS | new)
+                if m is not None:
+                    heappush(queue, (m >> ID_BITS) * n + h)
         return [s for s in symbols if s >= 0]
 
     def decode(self, ids: list[int]) -> str:
@@ -175,6 +190,13 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
 
     def start():
         model = _vocabulary(shared)
-        return lambda batch: ([model.decode(x.as_py() or ()) for x in batch.column(ids)],)
+
+        def run(batch: pa.RecordBatch):
+            lists = batch.column(ids)
+            ends = np.cumsum([0, *(n or 0 for n in pc.list_value_length(lists).to_pylist())])
+            flat = lists.flatten().to_numpy()
+            return ([model.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])],)
+
+        return run
 
     return with_batch_columns(tokens, "decoded string", start)
