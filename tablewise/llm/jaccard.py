@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.storage import stored
-from tablewise.llm.batches import WordHashes, printed_words, run_hashes, texts
+from tablewise.llm.batches import printed_words, run_hashes, texts, word_hashes
 from tablewise.llm.components import connected_components
 from tablewise.llm.joins import join_few
 from tablewise.llm.signatures import Linker, SignatureTree, bitmap_width
@@ -30,11 +30,11 @@ PART_SHINGLES = 2_000_000
 _POINTS = np.random.default_rng(5).integers(0, 1 << 32, BANDS * BAND_SIZE, np.uint32)
 
 
-def shingle_set(words: list[bytes], size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(words: list[bytes], size: int) -> np.ndarray:
     """The distinct runs of ``size`` words as sorted hashes; fewer words make one."""
     if not words:
         return np.zeros(0, np.uint64)
-    return np.unique(run_hashes(hashes.of(words), min(size, len(words)), 0x5851F42D4C957F2D) ^ np.uint64(len(words) < size))
+    return np.unique(run_hashes(word_hashes(words), min(size, len(words)), 0x5851F42D4C957F2D) ^ np.uint64(len(words) < size))
 
 
 def _bands(shingles: np.ndarray) -> list[int]:
@@ -60,11 +60,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, key: s
     kind = docs.schema[key].dataType.simpleString()
 
     def sign(batches):
-        hashes = WordHashes()
         for batch in batches:
             n, digests, bands = [], [], []
             for raw in texts(batch, "text"):
-                found = shingle_set(printed_words(raw and raw.lower()), shingle, hashes)
+                found = shingle_set(printed_words(raw and raw.lower()), shingle)
                 n.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 bands.append(_bands(found) if len(found) else None)
@@ -98,9 +97,8 @@ def _links(docs: DataFrame, groups: DataFrame, percent: int, shingle: int) -> Da
     kind = docs.schema["id"].dataType.simpleString()
 
     def shingles(batches):
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(printed_words(raw and raw.lower()), shingle, hashes).tobytes() for raw in texts(batch, "text")]
+            sets = [shingle_set(printed_words(raw and raw.lower()), shingle).tobytes() for raw in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "component", "part")),
                                               pa.array(sets, pa.binary())], names=["id", "component", "part", "set"])
 

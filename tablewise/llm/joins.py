@@ -11,7 +11,7 @@ from tablewise.functions.storage import stored
 BROADCAST_ROWS = 500_000
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_few(rows: DataFrame, few: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join without a shuffle of ``rows`` as long as ``few``, which is counted
     first, has at most ``BROADCAST_ROWS`` rows; else by a shuffle of both."""
     few = stored(few)

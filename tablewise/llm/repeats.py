@@ -5,7 +5,8 @@ would take a sketch as large as the corpus, so each window is counted by its
 anchor: of the shorter runs inside it, the one with the smallest hash.  Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so
 few anchors stand for all windows.  A merged count-min sketch then tells which
-anchors may stand in two documents.  Only their windows are compared exactly,
+anchors may stand in two documents.  Whole copies of an earlier text are found
+first and stay out of this.  Only their windows are compared exactly,
 by grouping; a window that repeats is never missed.
 """
 
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.storage import stored
-from tablewise.llm.batches import WordHashes, printed_words, run_hashes, texts, with_batch_columns
+from tablewise.llm.batches import printed_words, run_hashes, texts, with_batch_columns, word_hashes
 from tablewise.llm.decontaminate import merged
+from tablewise.llm.joins import join_few
 from tablewise.llm.sketch import sketch_repeats
 
 
@@ -34,6 +36,12 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values without those equal to the one before, and how often each stood."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words left,
     joined by one space.
@@ -44,27 +52,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     shorter than a window stay.  Rows with equal keys count as one document's
     text and lose nothing to each other; a row without a key is kept whole.
     """
-    narrow = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    digest = [F.xxhash64(text).alias("_d1"), F.xxhash64(F.lit(7), text).alias("_d2")]
+    copied = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("id"), *digest)
+              .groupBy("_d1", "_d2").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last").drop("_last"))
+    docs = join_few(docs.select("*", *digest), copied, ["_d1", "_d2"], "left").withColumn(
+        "_copy", F.coalesce(F.col(key) > F.col("_first"), F.lit(False))).drop("_d1", "_d2", "_first")
+    narrow = docs.where(~F.col("_copy")).select(F.col(key).alias("id"), F.col(text).alias("text")).where(
+        "id IS NOT NULL AND text IS NOT NULL")
 
     def anchors(batch: pa.RecordBatch):
-        hashes = WordHashes()
         for raw in texts(batch, "text"):
             words = printed_words(raw)
             if len(words) >= window:
-                yield np.unique(window_anchors(hashes.of(words), window))
+                yield np.unique(_runs(window_anchors(word_hashes(words), window))[0])
 
     sketch = sketch_repeats(narrow, anchors)
 
     def candidates(batches):
-        hashes = WordHashes()
         for batch in batches:
             ids, starts, first, second = [], [], [], []
             for i, raw in enumerate(texts(batch, "text")):
                 words = printed_words(raw)
                 if len(words) < window:
                     continue
-                words = hashes.of(words)
-                at = np.flatnonzero(sketch.repeated(window_anchors(words, window)))
+                words = word_hashes(words)
+                found, lengths = _runs(window_anchors(words, window))
+                at = np.flatnonzero(np.repeat(sketch.repeated(found), lengths))
                 if len(at):
                     ids.append(np.full(len(at), i))
                     starts.append(at)
@@ -87,11 +100,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     def start():
         def remove(batch: pa.RecordBatch):
             n, removed, kept = [], [], []
-            for raw, starts in zip(texts(batch, text), batch.column("_starts")):
+            for raw, starts, copy in zip(texts(batch, text), batch.column("_starts").to_pylist(), batch.column("_copy").to_pylist()):
                 words = printed_words(raw)
                 n.append(len(words))
                 gone, left, end = 0, [], 0
-                for a, b in merged([(s, s + window) for s in starts.as_py() or ()]):
+                whole = [(0, len(words))] if copy and len(words) >= window else []
+                for a, b in whole or merged([(s, s + window) for s in starts or ()]):
                     gone += b - a
                     left += words[end:a]
                     end = b
@@ -101,4 +115,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
 
         return remove
 
-    return with_batch_columns(joined, "n_words bigint, n_removed bigint, kept string", start).drop("_starts")
+    return with_batch_columns(joined, "n_words bigint, n_removed bigint, kept string", start).drop("_starts", "_copy")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 WIDTH_BITS = 25
 ROWS = 3
 BLOCK_BITS = 16
+#: Tasks whose cells the first of the two steps adds up.
+TASKS_ADDED = 512
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 _PARTS = "block int, part int, once binary, more binary"
@@ -82,7 +84,7 @@ def sketch_repeats(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np
                 for row in range(ROWS):
                     cell = _cells(found, row)
                     table[row, cell] = np.minimum(table[row, cell] + 1, 2)
-        part = TaskContext.get().partitionId() % 64
+        part = TaskContext.get().partitionId() // TASKS_ADDED
         yield _batch(list(_blocks(table.reshape(-1), 0, part)))
 
     def add_part(key, group):
