@@ -82,9 +82,12 @@ def column_specs(df: DataFrame) -> list[ColumnSpec]:
 # ---------------------------------------------------------------------------
 
 
-def cells_of(df: DataFrame, dataset: str, columns: list[ColumnSpec] | None = None) -> DataFrame:
+def cells_of(df: DataFrame, dataset: str | Column, columns: list[ColumnSpec] | None = None) -> DataFrame:
     """Explode a table into long cells ``(ds, pos, k, v, nb)``.
 
+    ``dataset`` names the table, or is a column that says which data set each
+    row belongs to.
+
     ``k`` is the distinct-value key (null when missing), ``v`` the numeric
     value of numeric columns and ``nb`` the byte length of binary values.
     Each column becomes one struct and ``unpivot`` turns the structs into
@@ -105,9 +108,9 @@ def cells_of(df: DataFrame, dataset: str, columns: list[ColumnSpec] | None = Non
         nbytes = F.octet_length(col).cast("long") if c.kind == "binary" else F.lit(None).cast("long")
         cells.append(F.struct(F.lit(c.position).alias("pos"), key.alias("k"), num.alias("v"),
                               nbytes.alias("nb")).alias(f"c{c.position}"))
-    wide = df.select(*cells)
-    long = wide.unpivot([], [f"c{c.position}" for c in columns], "col", "cell")
-    return long.select(F.lit(dataset).alias("ds"), "cell.pos", "cell.k", "cell.v", "cell.nb")
+    own = [dataset.alias("ds")] if isinstance(dataset, Column) else []
+    long = df.select(*own, *cells).unpivot(["ds"] if own else [], [f"c{c.position}" for c in columns], "col", "cell")
+    return long.select("ds" if own else F.lit(dataset).alias("ds"), "cell.pos", "cell.k", "cell.v", "cell.nb")
 
 
 def frequency_table(cells: DataFrame) -> DataFrame:
@@ -291,6 +294,23 @@ def outlier_counts(freq: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def dataset_columns(freq: DataFrame, names: DataFrame, max_distinct: int) -> DataFrame:
+    """One row per data set and column with what scoring needs: ``ds, pos,
+    name, numeric, rows, missing, distinct, iqr, outliers``.
+
+    ``names`` holds ``pos``, ``name`` and ``numeric``, and ``ds`` if the data
+    sets have different columns.
+    """
+    stats = column_statistics(freq, max_distinct).persist()
+    iqr = F.col("q3") - F.col("q1")
+    fences = stats.where(F.col("q1").isNotNull()).select(
+        "ds", "pos", (F.col("q1") - 1.5 * iqr).alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper"), "mean", "std")
+    return stats.join(outlier_counts(freq, fences), ["ds", "pos"], "left").join(
+        names, [c for c in ("ds", "pos") if c in names.columns]).select(
+        "ds", "pos", "name", "numeric", (F.col("missing") + F.col("non_null")).alias("rows"), "missing", "distinct",
+        iqr.alias("iqr"), F.coalesce("iqr_outliers", F.lit(0)).alias("outliers"))
+
+
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """One row ``(rows, duplicate_rows)``: rows beyond the first of each group
     of identical rows.  Nulls equal nulls and NaN equals NaN, as in Spark's

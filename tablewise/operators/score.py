@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, fields
 
 import pandas as pd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,10 +96,10 @@ def _find(df_columns: list[str], lower_name: str) -> str | None:
 # ---------------------------------------------------------------------------
 
 
-def range_rule_violations(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[dict]:
-    """One dict per applicable plausibility rule: rule, column, violations,
-    weight.  Nulls never violate; rules on absent columns are skipped and
-    rules whose weight is None are off.  All counts come from one aggregate."""
+def range_rules(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[tuple[str, str, Column, float]]:
+    """Name, column, condition of a violation and weight of every applicable
+    plausibility rule.  Rules on absent columns are skipped and rules whose
+    weight is None are off."""
     birth = _find(df.columns, "days_birth")
     employed = _find(df.columns, "days_employed")
     income = _find(df.columns, "amt_income_total")
@@ -116,6 +116,13 @@ def range_rule_violations(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> lis
         rules.append(("employed_positive", employed, qcol(employed) > 0, policy.employed_positive_penalty))
     if income is not None and policy.income_penalty is not None and policy.income_max is not None:
         rules.append(("income_excessive", income, qcol(income) > policy.income_max, policy.income_penalty))
+    return rules
+
+
+def range_rule_violations(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[dict]:
+    """One dict per applicable plausibility rule: rule, column, violations,
+    weight and penalty.  Nulls never violate.  All counts come from one aggregate."""
+    rules = range_rules(df, policy)
     if not rules:
         return []
     counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond, _) in enumerate(rules)]).collect()[0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import report
-from tablewise.operators.profile import column_statistics, frequency_table, outlier_counts
+from tablewise.operators.profile import dataset_columns, frequency_table
 from tablewise.operators.score import score_frame
 from tablewise.functions.storage import shared_folder
 from tablewise.plans.common import job_folder, read_table
@@ -153,19 +153,10 @@ def upload_profiles(loaded: LoadedUploads) -> DataFrame:
     ok = loaded.statuses.where(F.col("status") == "loaded").select("file_id", "row_count", "column_count")
     typed = loaded.typed.join(ok.select("file_id"), "file_id", "left_semi")
     freq = frequency_table(uploads.upload_cells_for_profile(typed)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = column_statistics(freq, max_distinct=int(ok.agg(F.max("row_count")).collect()[0][0] or 0))
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-    iqr = F.col("q3") - F.col("q1")
-    fences = stats.where(F.col("q1").isNotNull()).select(
-        "ds", "pos", (F.col("q1") - 1.5 * iqr).alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper"),
-        "mean", "std")
-    outl = outlier_counts(freq, fences)
     names = loaded.types.select(F.col("file_id").cast("string").alias("ds"), "pos", F.col("column_name").alias("name"),
                                 F.col("data_type").isin("BIGINT", "DOUBLE").alias("numeric"))
-    col_stats = stats.join(outl, ["ds", "pos"], "left").join(names, ["ds", "pos"]).select(
-        "ds", "pos", "name", "numeric", (F.col("missing") + F.col("non_null")).alias("rows"), "missing",
-        "distinct", (F.col("q3") - F.col("q1")).alias("iqr"),
-        F.coalesce(F.col("iqr_outliers"), F.lit(0)).alias("outliers"))
+    most = int(ok.agg(F.max("row_count")).first()[0] or 0)
+    col_stats = dataset_columns(freq, names, most)
     sig = typed.groupBy("file_id", "row_no").agg(
         F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("sig"))
     dups = sig.groupBy("file_id", "sig").agg(F.count(F.lit(1)).alias("n")).groupBy("file_id").agg(
