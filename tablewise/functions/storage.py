@@ -40,3 +40,10 @@ def stored(df: DataFrame) -> DataFrame:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def complete_outputs(spark: SparkSession, folder: str) -> list[int]:
+    """The numbered folders in ``folder`` that a Spark job finished writing."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [int(status.getPath().getParent().getName()) for status in found or ()]

@@ -10,6 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.expressions import qcol
+from tablewise.functions.types import kind
 from tablewise.operators import report
 from tablewise.operators.profile import dataset_columns, frequency_table
 from tablewise.operators.score import score_frame
@@ -213,16 +215,27 @@ def csv_sink(spark, folder):
                                  "rows_written bigint, columns_written int, header string")
 
 
+def data_fingerprint(df: DataFrame) -> str:
+    """Equal for equal rows in any order, also when some repeat."""
+    columns = [F.to_json(qcol(f.name)) if kind(f.dataType) == "other" else qcol(f.name) for f in df.schema.fields]
+    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{df.schema.simpleString()} {n} {total}"
+
+
 def stored_report(spark: SparkSession, df: DataFrame, path: str, name: str) -> dict:
-    """The table's stored short report, computed and stored only when absent."""
+    """The table's stored short report, computed and stored only when absent
+    or made from other data."""
+    fingerprint = hashlib.sha256(data_fingerprint(df).encode()).hexdigest()
     try:
-        return report.read_json_document(spark, path)
+        known = report.read_json_document(spark, path)
+        if known.get("data") == fingerprint:
+            return known
     except Exception as missing:
         if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
             raise
     d = report.fast_report_dict(report.TableProfile(df, name))
     doc = {"table_name": name, "row_count": d["row_count"], "column_count": d["column_count"],
-           "quality_score": d["quality_score"], "grade": d["grade"]}
+           "quality_score": d["quality_score"], "grade": d["grade"], "data": fingerprint}
     report.write_json_document(spark, doc, path)
     return report.read_json_document(spark, path)
 

@@ -53,6 +53,21 @@ def isolation_forest_outliers(spark, folder):
     return isolation_forest_scores(read_table(spark, folder, "loan_applications"), "sk_id_curr")
 
 
+def _row_keys(loaded: LoadedUploads, key: str) -> DataFrame:
+    """``file_id``, ``row_no`` and ``__key`` of every row of a loaded upload
+    that has a whole number in the key column, however that is capitalised."""
+    return loaded.typed.where(F.lower(F.trim("name")) == key.lower()).groupBy("file_id", "row_no").agg(
+        F.min_by(F.expr("try_cast(trim(value) as bigint)"), "pos").alias("__key")).where("__key IS NOT NULL")
+
+
+def unkeyed_upload_rows(loaded: LoadedUploads, key: str = "sk_id_curr") -> DataFrame:
+    """The cells of all rows that no golden record can take in, because they
+    have no usable key: ``file_id, row_no, pos, name, value``."""
+    ok = loaded.statuses.where(F.col("status") == "loaded").select("file_id")
+    return loaded.typed.join(ok, "file_id", "left_semi").join(
+        _row_keys(loaded, key), ["file_id", "row_no"], "left_anti").select("file_id", "row_no", "pos", "name", "value")
+
+
 def consolidate_uploads(loaded: LoadedUploads, key: str = "sk_id_curr") -> DataFrame:
     """One golden row per key over every loaded upload.
 
@@ -62,15 +77,14 @@ def consolidate_uploads(loaded: LoadedUploads, key: str = "sk_id_curr") -> DataF
     Columns take BIGINT when every file typed them BIGINT, DOUBLE when all
     were numeric, else STRING.  Ratio features are added when their inputs
     exist.  All aggregates are partial-then-final, so a key present in many
-    files never gathers its cells in one task before the shuffle.
+    files never gathers its cells in one task before the shuffle.  Rows without
+    a key are left to :func:`unkeyed_upload_rows`.
     """
     files = loaded.files.select("file_id", "uploaded_at")
     ok = loaded.statuses.where(F.col("status") == "loaded").select("file_id")
     typed = loaded.typed.join(ok, "file_id", "left_semi")
-    keys = typed.where(F.col("name") == key).select(
-        "file_id", "row_no", F.expr("try_cast(trim(value) as bigint)").alias("__key"))
-    cells = (typed.where(F.col("name") != key).join(keys, ["file_id", "row_no"])
-             .where(F.col("__key").isNotNull()).join(files, "file_id")
+    named_key = F.lower(F.trim("name")) == key.lower()
+    cells = (typed.where(~named_key).join(_row_keys(loaded, key), ["file_id", "row_no"]).join(files, "file_id")
              .select("__key", "name", "value", "file_id", "row_no", "uploaded_at"))
     order = F.struct("uploaded_at", "file_id", "row_no")
     per_value = cells.where(F.col("value").isNotNull()).groupBy("__key", "name", "value").agg(
@@ -81,7 +95,7 @@ def consolidate_uploads(loaded: LoadedUploads, key: str = "sk_id_curr") -> DataF
     types = loaded.types.join(ok, "file_id", "left_semi").groupBy("column_name").agg(
         F.bool_and(F.col("data_type") == "BIGINT").alias("all_int"),
         F.bool_and(F.col("data_type").isin("BIGINT", "DOUBLE")).alias("all_num")).collect()
-    names = sorted(r["column_name"] for r in types if r["column_name"] != key)
+    names = sorted(r["column_name"] for r in types if r["column_name"].strip().lower() != key.lower())
     kinds = {r["column_name"]: ("bigint" if r["all_int"] else "double" if r["all_num"] else "string") for r in types}
     wide = resolved.groupBy("__key").pivot("name", names).agg(F.first("value"))
     conflicts = resolved.groupBy("__key").agg(F.count_if(F.col("n_values") > 1).alias("conflicting_columns"))
@@ -95,9 +109,12 @@ def consolidate_uploads(loaded: LoadedUploads, key: str = "sk_id_curr") -> DataF
 
 
 def uploaded_files_merge(spark, folder):
-    """Golden record over all loaded uploads, keyed by applicant."""
+    """Golden record over all loaded uploads, keyed by applicant.  Rows without
+    an applicant are written beside it."""
     loaded = LoadedUploads(read_table(spark, folder, "upload_files"))
+    out = job_folder(spark, "uploaded_files_merge")
     golden = consolidate_uploads(loaded)
-    golden.write.mode("overwrite").parquet(job_folder(spark, "uploaded_files_merge") + "/golden_record")
-    return golden
+    golden.write.parquet(f"{out}/golden_record")
+    unkeyed_upload_rows(loaded).write.parquet(f"{out}/rows_without_key")
+    return spark.read.schema(golden.schema).parquet(f"{out}/golden_record")
 

@@ -1,10 +1,12 @@
 """Upsert of monthly card balance snapshots into a current table.
 
 The current table holds one row per (card, month): the snapshot with the
-latest ``snapshot_at``.  It is stored in hash buckets of the card id, so a
-micro-batch rewrites only the buckets it touches.  Taking the latest
-snapshot is idempotent and order-free, so replaying a batch after a
-restart, or receiving batches in any order, gives the same table.
+latest ``snapshot_at``.  Taking the latest snapshot is idempotent and
+order-free.  A micro-batch therefore only adds its own latest rows as a change
+set, without reading or rewriting the table.  When the stream has been drained,
+the table and the changes since are merged into a new version.  A change set or
+version counts only once it is complete, and neither is ever altered, so a stop
+at any moment loses nothing and a replayed batch writes the same change set.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.expressions import qcol
+from tablewise.functions.storage import complete_outputs
 
 KEY = ("sk_id_prev", "months_balance")
 
@@ -30,45 +33,37 @@ def latest_per_key(rows: DataFrame, key=KEY, version: str = "snapshot_at") -> Da
     return latest.select(*[qcol(k) for k in key], "r.*").select(*[qcol(c) for c in rows.columns])
 
 
-def _materialize(df: DataFrame, staging: str) -> DataFrame:
-    """Cut the lineage before the target is overwritten: a reliable
-    checkpoint when the session has a folder for it, else a staging copy."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df.write.mode("overwrite").parquet(staging)
-    return df.sparkSession.read.parquet(staging)
-
-
 def upsert_latest(spark: SparkSession, source: str, current: str, checkpoint: str, schema: T.StructType,
-                  buckets: int = 16, files_per_batch: int = 1) -> None:
-    """Stream ``source`` into the bucketed current table at ``current``."""
-    columns = [f.name for f in schema.fields]
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("bucket", F.pmod(F.xxhash64("sk_id_prev"), F.lit(buckets)).cast("int"))
-        touched = [r[0] for r in b.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            existing = spark.read.parquet(current).where(F.col("bucket").isin(touched))
-            rows = b.unionByName(existing.select(*columns, "bucket"))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-            rows = b
-        merged = latest_per_key(rows.select(*columns)).withColumn(
-            "bucket", F.pmod(F.xxhash64("sk_id_prev"), F.lit(buckets)).cast("int"))
-        merged = _materialize(merged, f"{checkpoint}/staging/batch={batch_id}")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(current))
+                  files_per_batch: int = 1) -> None:
+    """Stream ``source`` into the current table at ``current``.
+
+    Every version holds the whole table; earlier ones stay for readers that
+    still use them until the table's owner removes them.
+    """
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        latest_per_key(batch).write.mode("overwrite").parquet(f"{current}/changes/{batch_id}")
 
     query = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        .writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        .writeStream.foreachBatch(add_changes).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
+    _, changes = _state(spark, current)
+    if changes:
+        read_current(spark, current, schema).write.mode("overwrite").parquet(f"{current}/versions/{max(changes)}")
+
+
+def _state(spark: SparkSession, current: str) -> tuple[list[int], list[int]]:
+    """The newest version, if any, named by its last batch, and the batches since."""
+    versions = sorted(complete_outputs(spark, f"{current}/versions"))[-1:]
+    changes = complete_outputs(spark, f"{current}/changes")
+    return versions, [b for b in changes if not versions or b > versions[0]]
 
 
 def read_current(spark: SparkSession, current: str, schema: T.StructType) -> DataFrame:
-    return spark.read.parquet(current).select(*[f.name for f in schema.fields])
+    """The current table, with changes that no version holds yet."""
+    versions, changes = _state(spark, current)
+    rows = spark.read.schema(schema).parquet(
+        *[f"{current}/versions/{v}" for v in versions], *[f"{current}/changes/{b}" for b in changes])
+    return latest_per_key(rows) if changes else rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.expressions import qcol
+from tablewise.functions.storage import complete_outputs
 
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -19,33 +20,40 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_ba
 
 
 def load_without_repeats(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         schema: T.StructType, arrival: str = "loaded_at", delay: str = "1 day",
-                         files_per_batch: int = 1) -> None:
+                         schema: T.StructType, arrival: str = "loaded_at", files_per_batch: int = 1) -> None:
     """Append arriving rows to ``target`` keeping one row of each group of
-    identical rows.
+    identical rows, in whatever order and however late they arrive.
 
-    The arrival-time column is part of the deduplication key and carries a
-    watermark, so the state of a key is dropped once arrivals have moved
-    ``delay`` past it; identical rows share their arrival time, so a repeat
-    can never come after its state is gone.  Rows whose event time lies days
-    before their arrival are kept.  Runs until the folder is drained.
+    Each micro-batch is compared with the rows that earlier batches stored for
+    the same span of arrival times.  Rows mostly come in arrival order, so
+    Parquet statistics rule out nearly all earlier files.  Every batch writes
+    its own folder, so a replayed one repeats nothing.  Runs until the folder
+    is drained; :func:`read_loaded` reads the result.
     """
-    rows = _stream(spark, source, schema, files_per_batch)
-    # Watermarks need a zoned timestamp; the copy is a function of the
-    # arrival time, so adding it to the key changes no comparison.
-    timed = rows.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-    deduped = timed.withWatermark("_arrival", delay).dropDuplicates(rows.columns + ["_arrival"]).drop("_arrival")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_stored", F.lit(False))
+        earlier = [b for b in complete_outputs(spark, target) if b < batch_id]
+        if earlier:
+            first, last, undated = batch.agg(F.min(arrival), F.max(arrival), F.count_if(qcol(arrival).isNull())).first()
+            same = qcol(arrival).between(F.lit(first), F.lit(last))
+            same = same | qcol(arrival).isNull() if undated else same
+            stored = spark.read.schema(schema).parquet(*[f"{target}/{b}" for b in earlier]).where(same)
+            rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)))
+        new = rows.groupBy(*[qcol(c) for c in batch.columns]).agg(F.max("_stored").alias("_stored")).where("NOT _stored")
+        new.drop("_stored").write.mode("overwrite").parquet(f"{target}/{batch_id}")
+
     query = (
-        deduped.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        _stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
+def read_loaded(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`load_without_repeats` has stored."""
+    return spark.read.schema(schema).parquet(*[f"{target}/{b}" for b in complete_outputs(spark, target)])
+
+
 def daily_figures(rows: DataFrame, event: str = "paid_at", arrival: str = "loaded_at") -> DataFrame:
     """Per calendar day of the event time: rows, missing payments, repeated
     rows, underpayments, paid total and rows arriving over 24 hours late."""

@@ -45,8 +45,12 @@ def test_stream_load_drops_repeats_across_restarts(spark, scratch_dir):
     installments.load_without_repeats(spark, f"{scratch_dir}/in/*/*", f"{scratch_dir}/out", f"{scratch_dir}/ck", schema)
     _land(spark, rows[len(rows) // 2:], f"{scratch_dir}/in/b", 3)
     installments.load_without_repeats(spark, f"{scratch_dir}/in/*/*", f"{scratch_dir}/out", f"{scratch_dir}/ck", schema)
-    got = spark.read.parquet(f"{scratch_dir}/out").collect()
-    assert_same_rows(got, list(set(rows)))
+    # Repeats of stored rows and rows that arrive long after newer ones.
+    long_ago = (1, 1, 1, 1, -1.0, -1.0, 5.0, None, None, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2))
+    _land(spark, [*rows[:7], long_ago], f"{scratch_dir}/in/c", 2)
+    installments.load_without_repeats(spark, f"{scratch_dir}/in/*/*", f"{scratch_dir}/out", f"{scratch_dir}/ck", schema)
+    got = installments.read_loaded(spark, f"{scratch_dir}/out", schema).collect()
+    assert_same_rows(got, [*set(rows), long_ago])
 
 
 def test_daily_quality_stream_equals_batch_figures(spark, scratch_dir):
@@ -69,8 +73,8 @@ def test_card_upsert_keeps_latest_whatever_the_order(spark, scratch_dir):
     schema = spark.createDataFrame([], schema_ddl).schema
     for i, chunk in enumerate([rows[20:], rows[:10], rows[10:20]]):
         spark.createDataFrame(chunk, schema_ddl).coalesce(1).write.parquet(f"{scratch_dir}/in/b{i}")
-    cards.upsert_latest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/cur", f"{scratch_dir}/ck", schema, buckets=4)
-    cards.upsert_latest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/cur", f"{scratch_dir}/ck", schema, buckets=4)
+    cards.upsert_latest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/cur", f"{scratch_dir}/ck", schema)
+    cards.upsert_latest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/cur", f"{scratch_dir}/ck", schema)
     got = cards.read_current(spark, f"{scratch_dir}/cur", schema).collect()
     best = {}
     for r in rows:
@@ -80,6 +84,13 @@ def test_card_upsert_keeps_latest_whatever_the_order(spark, scratch_dir):
     assert_same_rows(got, list(best.values()))
     assert all(r["amt_balance"] == 9.0 for r in got)
 
+    # A stop while a version is written leaves it without a success mark.
+    half = spark.createDataFrame(rows[:1], schema_ddl)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/cur/versions/99")
+    spark.createDataFrame([(7, 1, -1, 1.0, t0)], schema_ddl).write.parquet(f"{scratch_dir}/in/late")
+    cards.upsert_latest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/cur", f"{scratch_dir}/ck", schema)
+    assert cards.read_current(spark, f"{scratch_dir}/cur", schema).count() == len(best) + 1
+
 
 def test_latest_per_key_is_order_free(spark):
     t = dt.datetime(2025, 1, 1)

@@ -8,8 +8,8 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from tablewise.plans.ingest import LoadedUploads, upload_profiles
-from tablewise.plans.monitoring import consolidate_uploads
+from tablewise.plans.ingest import LoadedUploads, stored_report, upload_profiles
+from tablewise.plans.monitoring import consolidate_uploads, unkeyed_upload_rows
 from tablewise.sources import uploads
 from tablewise.sources.files import read_csv_back, write_csv
 
@@ -97,6 +97,22 @@ def test_golden_record_of_uploads_takes_earliest_value(spark):
     assert golden[3]["amt_credit"] == 30.0 and golden[3]["name"] is None
 
 
+def test_upload_rows_without_a_key_are_kept_apart(spark):
+    files = _files(spark, [("a.csv", b"SK_ID_CURR ,city\r\n1,x\r\nNA,y\r\nabc,z\r\n"), ("b.csv", b"city\r\nw\r\n")])
+    loaded = LoadedUploads(files)
+    assert [(r.sk_id_curr, r.city) for r in consolidate_uploads(loaded).collect()] == [(1, "x")]
+    apart = unkeyed_upload_rows(loaded).where("name = 'city'").collect()
+    assert sorted((r.file_id, r.row_no, r.value) for r in apart) == [(1, 2, "y"), (1, 3, "z"), (2, 1, "w")]
+
+
+def test_report_is_renewed_when_the_data_changed(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "id long, t string")
+    path = f"{scratch_dir}/report.json"
+    first = stored_report(spark, df, path, "t")
+    assert stored_report(spark, df.orderBy(F.desc("id")), path, "t") == first
+    assert stored_report(spark, df.distinct(), path, "t")["row_count"] == 2
+
+
 def test_csv_sink_round_trip(spark, scratch_dir):
     rows = [(1, 'he said "hi", then left', None, 2.5), (2, "line\nbreak", "x", None), (2, "line\nbreak", "x", None)]
     df = spark.createDataFrame(rows, "id long, text string, tag string, v double")
