@@ -59,6 +59,10 @@ def run_hashes(words: np.ndarray, length: int, base: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
+#: Rows worked on at a time, so that a task holds few texts and results at once.
+ROWS_AT_ONCE = 500
+
+
 def with_batch_columns(df: DataFrame, added: str, start: Callable[[], Callable]) -> DataFrame:
     """``df`` with the columns ``added`` (DDL), computed batch by batch.
 
@@ -74,7 +78,7 @@ def with_batch_columns(df: DataFrame, added: str, start: Callable[[], Callable])
 
     def run(batches):
         work = start()
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             columns = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(work(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *columns], names=schema.names)
 
