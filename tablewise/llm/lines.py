@@ -1,10 +1,11 @@
 """Remove lines that repeat, also with small changes, across documents.
 
-Lines are compared by their character shingles.  A signature of minimum hashes
-is cut into bands; lines that agree in a whole band are candidates, and the
-exact Jaccard similarity of their shingle sets decides.  Linked lines form
-components, of which the first line stays.  Equal lines have one signature and
-collapse in the first aggregation, however many there are.
+Lines are compared by their character shingles, one from every place.  A
+signature of minimum hashes has overlapping bands; lines that agree in a whole
+band are candidates, and the exact Jaccard similarity of their shingle sets
+decides.  Linked lines form components, of which the first line stays.  Equal
+lines have one signature and collapse in the first aggregation, however many
+there are.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from tablewise.functions.storage import stored
 from tablewise.llm.components import connected_components
 from tablewise.llm.joins import join_few
-
-#: A shingle starts where a word starts; it has eight characters and the rest
-#: of the word that the eighth stands in.
-SHINGLE = r"(?s)(?<!\S)(?=(\S.{0,7}\S*))"
-#: Bands and minimum hashes in each: lines of similarity 0.8 meet with probability 0.995.
-BANDS, BAND_SIZE = 8, 3
+from tablewise.llm.native import bind
+
+#: Characters of a shingle; one starts at every character.
+SHINGLE = 5
+#: Minimum hashes stand in a square of this side, a prime; a band is a line in it.
+SIDE = 5
+#: Fewer equal minimum hashes than expected that a pair may have; at 0.8 one pair in 50,000 that shares a band has fewer.
+SLACK = 7
 SIMILARITY = 0.8
 
 
@@ -40,7 +43,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     lines = lines.withColumn("digest", F.xxhash64("line"))
-    groups = connected_components(_similar_lines(lines, similarity))
+    groups = _similar_lines(lines, similarity)
 
     places = lines.select("digest", "id", "at")
     groups = groups.select(F.col("id").alias("digest"), "component")
@@ -59,32 +62,71 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     }).select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _code(line: Column) -> Column:
+    """Four bytes for each character, so that any place is found at once."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(code: Column) -> Column:
+    """Where shingles start; a line shorter than one is a shingle itself."""
+    return F.sequence(F.lit(0), F.greatest((F.octet_length(code) / 4).cast("int") - SHINGLE, F.lit(0)))
+
+
+def _shingle(code: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(code, start * 4 + 1, F.lit(4 * SHINGLE)))
 
 
 def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) between the digests of similar lines."""
-    draw = random.Random(11)
-    # The shingle nearest to a random point, by exclusive or, is a random one
-    # of the set, and the same one for sets that share it.
-    points = [draw.getrandbits(63) for _ in range(BANDS * BAND_SIZE)]
-    hashes = lines.select("digest", F.explode(_shingles(F.col("line"))).alias("shingle")).select(
-        "digest", F.xxhash64("shingle").alias("h"))
-    signatures = hashes.groupBy("digest").agg(*[
-        F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(p)), 32).cast("int")).alias(f"m{i}") for i, p in enumerate(points)])
-    bands = stored(signatures.select("digest", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), *[f"m{b * BAND_SIZE + i}" for i in range(BAND_SIZE)]) for b in range(BANDS)])).alias("band")))
+    """``id`` and ``component`` of the digests of lines that similar ones link."""
+    signatures = _signatures(lines)
+    # Two lines of the square share one hash at most, so their bands hardly depend on each other.
+    square = [[x * SIDE + (slope * x + y) % SIDE for x in range(SIDE)] for slope in range(SIDE) for y in range(SIDE)]
+    square += [[x * SIDE + y for y in range(SIDE)] for x in range(SIDE)]
+    bands = signatures.select("digest", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), *[F.col("mins")[i] for i in band]) for b, band in enumerate(square)])).alias("band"))
     # Each band links its lines to one of them, another one in every band.
     centres = bands.groupBy("band").agg(
         F.min(F.col("digest").bitwiseXOR(F.col("band"))).alias("nearest"), F.count("*").alias("n")).where("n > 1").select(
-        "band", F.col("nearest").bitwiseXOR(F.col("band")).alias("b"))
-    pairs = stored(join_few(bands, centres, "band").where("digest != b").select(
-        F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct())
+        "band", F.col("nearest").bitwiseXOR(F.col("band")).alias("b"), "n")
+    met = stored(join_few(bands, centres, "band"))
+    pairs = met.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct()
+    for c in "ab":
+        pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
+    return connected_components(_similar_pairs(pairs.where(_agree(similarity)).select("a", "b"), lines, similarity))
+
 
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    sets = stored(join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"]).select(
-        "digest", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")))
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``digest`` and ``mins``, the minimum hashes of each distinct line."""
+    draw = random.Random(11)
+    # An odd factor deals the 31-bit hashes out anew; products stay below 2^62.
+    mixes = [(draw.getrandbits(31), draw.getrandbits(31) | 1) for _ in range(SIDE * SIDE)]
+    low = F.lit((1 << 31) - 1)
+    codes = lines.select("digest", _code(F.col("line")).alias("code"))
+    hashes = codes.select("digest", "code", F.explode(_starts(F.col("code"))).alias("start")).select(
+        "digest", _shingle(F.col("code"), F.col("start")).bitwiseAND(low).alias("h"))
+    mins = hashes.groupBy("digest").agg(*[
+        F.min((F.col("h").bitwiseXOR(F.lit(p)) * F.lit(m)).bitwiseAND(low).cast("int")).alias(f"m{i}")
+        for i, (p, m) in enumerate(mixes)])
+    return stored(mins.select("digest", F.array(*[f"m{i}" for i in range(len(mixes))]).alias("mins")))
+
+
+def _agree(similarity: float) -> Column:
+    same = F.filter(F.zip_with("mins_a", "mins_b", lambda a, b: a == b), lambda equal: equal)
+    return F.size(same) >= int(SIDE * SIDE * similarity) - SLACK
+
+
+def _sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``digest`` and ``set``, the hashed shingles, of the wanted lines."""
+    texts = join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"])
+    return stored(texts.select("digest", bind(_code(F.col("line")), lambda code: F.array_distinct(
+        F.transform(_starts(code), lambda i: _shingle(code, i)))).alias("set")))
+
+
+def _similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
+    pairs = stored(pairs)
+    sets = _sets(lines, pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
     both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("set").alias("left")), "a")
             .join(sets.select(F.col("digest").alias("b"), F.col("set").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))

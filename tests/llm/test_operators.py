@@ -163,6 +163,14 @@ def test_repeated_lines(spark):
     assert got == {0: (texts[0], 2, 0), 1: ("first\n\nlast", 3, 1), 2: ("end", 3, 2), 3: (None, 0, 0), 4: ("", 0, 0), 5: ("", 1, 1)}
 
 
+def test_short_and_unspaced_lines_with_one_typo_repeat(spark):
+    line = "these ten words make one rather short line of text"
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    texts = [line, line.replace("rather", "rathor"), unspaced, unspaced[:30] + "x" + unspaced[31:], "something else entirely"]
+    got = [r.n_removed for r in lines.drop_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [0, 1, 0, 1, 0]
+
+
 def test_toxic_words_are_learned_and_found(spark):
     draw = random.Random(6)
     bad = ["vileone", "viletwo", "grimact"]
