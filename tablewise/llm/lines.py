@@ -3,9 +3,10 @@
 Lines are compared by their character shingles, one from every place.  A
 signature of minimum hashes has overlapping bands; lines that agree in a whole
 band are candidates, and the exact Jaccard similarity of their shingle sets
-decides.  Linked lines form components, of which the first line stays.  Equal
-lines have one signature and collapse in the first aggregation, however many
-there are.
+decides.  Each band first links its lines to one of them; those that this
+leaves apart are then compared with each other.  Linked lines form components,
+of which the first line stays.  Equal lines have one signature and collapse in
+the first aggregation, however many there are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SHINGLE = 5
 SIDE = 5
 #: Fewer equal minimum hashes than expected that a pair may have; at 0.8 one pair in 50,000 that shares a band has fewer.
 SLACK = 7
+#: Lines of a band that are compared all with all; larger bands are split by shingles.
+BAND_LINES = 200
 SIMILARITY = 0.8
 
 
@@ -92,8 +95,19 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     pairs = met.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct()
     for c in "ab":
         pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
-    return connected_components(_similar_pairs(pairs.where(_agree(similarity)).select("a", "b"), lines, similarity))
+    groups = connected_components(_similar_pairs(pairs.where(_agree(similarity)).select("a", "b"), lines, similarity))
 
+    known = met.where("n > 2").join(groups.withColumnRenamed("id", "digest"), "digest", "left").select(
+        "band", "digest", "n", F.coalesce("component", "digest").alias("own"))
+    # Lines of a band's largest group are compared with the others only.
+    mixed = known.groupBy("band", "own").count().groupBy("band").agg(
+        F.max(F.struct("count", "own"))["own"].alias("main"), F.count("*").alias("owns")).where("owns > 1")
+    known = stored(known.join(mixed.select("band", "main"), "band"))
+    small = _met(known.where(F.col("n") <= BAND_LINES).join(signatures, "digest"), ["band"], "mins").where(_agree(similarity))
+    large = _rarest_shingles(known.where(F.col("n") > BAND_LINES), lines, similarity)
+    apart = small.select("a", "b").union(_met(large, ["band", "shingle"]).select("a", "b")).distinct()
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
+        _similar_pairs(apart, lines, similarity)))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -131,3 +145,32 @@ def _similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> Dat
             .join(sets.select(F.col("digest").alias("b"), F.col("set").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b")
+
+
+def _met(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """Pairs of lines with equal ``keys`` that no links connect yet."""
+    left = rows.where("own != main").select(*keys, F.col("digest").alias("x"), F.col("own").alias("own_x"),
+                                            *[F.col(c).alias(f"{c}_a") for c in more])
+    right = rows.select(*keys, F.col("digest").alias("y"), "own", "main", *[F.col(c).alias(f"{c}_b") for c in more])
+    # Two lines outside the largest group would meet twice.
+    return left.join(right, keys).where("own != own_x AND (own = main OR x > y)").withColumns(
+        {"a": F.greatest("x", "y"), "b": F.least("x", "y")})
+
+
+def _rarest_shingles(bands: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``bands`` with each line's ``shingle``s of which a similar line shares one.
+
+    Of n shingles these are the rarest, all but ``similarity`` * n and one more.
+    Rare is what few lines of the band have, so lines made from one template
+    meet only where they agree beyond it.
+    """
+    sets = _sets(lines, bands.select("digest").distinct())
+    parts = stored(bands.join(sets, "digest").select(
+        "band", "digest", "own", "main", F.size("set").alias("size"), F.explode("set").alias("shingle")))
+    shared = parts.groupBy("band", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    found = parts.join(shared, ["band", "shingle"]).groupBy("band", "digest", "own", "main", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    # Shingles that no other line of the band has come first and match nothing.
+    rare = F.size("found") - F.ceil(similarity * F.col("size") - 1e-9) + 1
+    return stored(found.select("band", "digest", "own", "main", F.explode(
+        F.slice("found.shingle", F.lit(1), F.greatest(rare, F.lit(0)).cast("int"))).alias("shingle")))

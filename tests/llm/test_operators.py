@@ -171,6 +171,17 @@ def test_short_and_unspaced_lines_with_one_typo_repeat(spark):
     assert got == [0, 1, 0, 1, 0]
 
 
+@pytest.mark.parametrize("band_lines", [lines.BAND_LINES, 2])
+def test_similar_lines_of_one_template_all_meet(spark, monkeypatch, band_lines):
+    monkeypatch.setattr(lines, "BAND_LINES", band_lines)
+    draw, texts = random.Random(3), []
+    for _ in range(300):
+        own = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghij", k=5))
+        texts += ["notice for the user" + own, "notice for the user" + own[:3] + "yz"]
+    got = [r.n_removed for r in lines.drop_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert sum(got[::2]) == 0 and sum(got[1::2]) >= 298
+
+
 def test_toxic_words_are_learned_and_found(spark):
     draw = random.Random(6)
     bad = ["vileone", "viletwo", "grimact"]
