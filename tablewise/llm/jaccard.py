@@ -27,7 +27,8 @@ BANDS, BAND_SIZE = 34, 5
 #: Shingles that one task compares at a time.
 PART_SHINGLES = 2_000_000
 
-_POINTS = np.random.default_rng(5).integers(0, 1 << 32, BANDS * BAND_SIZE, np.uint32)
+_POINTS, _FACTORS = np.random.default_rng(5).integers(0, 1 << 32, (2, BANDS * BAND_SIZE, 1), np.uint32)
+_FACTORS |= np.uint32(1)
 
 
 def shingle_set(words: list[bytes], size: int) -> np.ndarray:
@@ -38,12 +39,12 @@ def shingle_set(words: list[bytes], size: int) -> np.ndarray:
 
 
 def _bands(shingles: np.ndarray) -> list[int]:
-    """A hash of each band.  The element nearest to a random point, by
-    exclusive or, is a random one of the set."""
+    """A hash of each band.  Every minimum has an odd factor of its own that
+    deals the elements out anew, so minima of small sets are independent too."""
     high = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_POINTS), 0xFFFFFFFF, np.uint32)
     for part in np.array_split(high, len(high) // 512 + 1):
-        np.minimum(least, (part[None, :] ^ _POINTS[:, None]).min(1), out=least)
+        np.minimum(least, ((part ^ _POINTS) * _FACTORS).min(1), out=least)
     return [xxhash.xxh3_64_intdigest(b.tobytes(), i) - (1 << 63) for i, b in enumerate(least.reshape(BANDS, BAND_SIZE))]
 
 

@@ -154,6 +154,14 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, part_shingles):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_small_sets_share_a_band():
+    draw = np.random.default_rng(2)
+    for size in (5, 10, 20):
+        for _ in range(1000):
+            found = draw.integers(0, 1 << 64, size, np.uint64)
+            assert set(jaccard._bands(found)) & set(jaccard._bands(found[: size * 4 // 5]))
+
+
 def test_repeated_lines(spark):
     line = " ".join(words(40, 8))
     near = line.replace(line.split()[20], "changed")
