@@ -10,7 +10,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import bpe, decontaminate, jaccard, licenses, lines, personal, quality, repeats, shards, toxicity
+from tablewise.functions.storage import stored
+from tablewise.llm import bpe, decontaminate, jaccard, licenses, lines, personal, quality, repeats, shards, toxicity, vectors
+from tablewise.llm.joins import join_few
 from tablewise.plans.common import read_table
 
 #: Probability from which a document counts as toxic.
@@ -127,3 +129,17 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return jaccard.near_duplicates(docs).withColumnRenamed("component", "component_id")
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as sixteen bytes, with what the code loses of it and of
+    all embeddings with its label."""
+    whole = read_table(spark, tables, "embeddings").where(vectors.is_whole(F.col("embedding")))
+    books = vectors.fit_codebooks(whole)
+    numbers = ",".join(str(x) for book in books for x in book.ravel())
+    label = {"labelled": F.col("label").isNotNull(), "label": F.coalesce("label", F.lit(0))}
+    coded = stored(vectors.encode(whole, books).select("vec_id", "label", "code", "error").withColumns(label))
+    losses = coded.groupBy("labelled", "label").agg(F.sum("error").alias("label_error"))
+    return join_few(coded, losses, ["labelled", "label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
