@@ -10,6 +10,7 @@ from tablewise.functions.expressions import (
     normalized_double,
     plain_number_text,
     qcol,
+    row_digest,
     safe_ratio,
     value_text,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "normalized_double",
     "plain_number_text",
     "qcol",
+    "row_digest",
     "safe_ratio",
     "type_name",
     "type_width",

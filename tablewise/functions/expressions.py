@@ -105,6 +105,13 @@ def distinct_key(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that tell whole rows apart; nulls equal nulls."""
+    values = [qcol(c) for c in columns]
+    missing = [c.isNull() for c in values]  # hashing passes over nulls
+    return [F.xxhash64(*missing, *values), F.xxhash64(F.lit(1), *reversed(values), *missing)]
+
+
 def half_even(c: Column, places: int) -> Column:
     """Round half to even, as Python's round and format do."""
     return F.bround(c, places)

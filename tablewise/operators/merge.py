@@ -1,22 +1,23 @@
 """Key discovery, outer merges, conflict detection and the golden record.
 
-A merge folds full outer equi-joins on one key from left to right.  Each
-step is written as the union of an inner join and two anti joins, which is
-the same result as a full outer join, but lets adaptive execution split a
-skewed key on either side (Spark splits skewed partitions for inner and
-anti joins, never for full outer ones).  The accumulated table is
-materialised after every step, because conflict counts and the next join
-both read it.
+Folding full outer joins on one key gives, for every key that any source has,
+all combinations of the sources' rows with that key.  So the merge starts from
+the list of keys and left-joins each source to it: every source is shuffled
+once, whatever their number.  The same list counts each key's rows by source;
+it tells the size of every step without joining anything, and which keys are
+so frequent that their rows must be dealt to several tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.expressions import is_present, qcol, value_text
+from tablewise.functions.expressions import is_present, qcol, row_digest, value_text
+from tablewise.functions.joins import join_few
 from tablewise.functions.storage import stored
 from tablewise.operators.features import (
     attach_key_aggregates,
@@ -25,8 +26,7 @@ from tablewise.operators.features import (
     sentinel_to_null,
 )
 from tablewise.operators.columns import missing_and_bytes
-from tablewise.operators.profile import TableProfile, duplicate_row_count
-from tablewise.operators.score import run_together
+from tablewise.operators.profile import TableProfile
 
 TAG_COLUMN = "_source_dataset"
 SUITABILITY_ORDER = {"excellent": 0, "good": 1, "fair": 2, "poor": 3}
@@ -45,33 +45,8 @@ def suffix_plain(i: int) -> str:
     return f"_{i + 1}"
 
 
-def full_outer_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer equi-join on ``key`` with the key coalesced, written as
-    inner ∪ left-only ∪ right-only ∪ null-key rows.
-
-    Null keys never match, so those rows are passed through padded.  The
-    keyed sides are built once and used unchanged by all three joins, so
-    each side's shuffle is computed once and reused by adaptive execution;
-    unlike a full outer join, inner and anti joins let adaptive execution
-    split a skewed key.  Non-key column names must not clash.
-    """
-    lcols = [c for c in left.columns if c != key]
-    rcols = [c for c in right.columns if c != key]
-    lk, rk = qcol(key), qcol(key)
-    lside = left.where(lk.isNotNull())
-    rside = right.where(rk.isNotNull())
-    on = lside[key] == rside[key]
-    l_null = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols]
-    r_null = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols]
-    inner = lside.join(rside, on, "inner").select(
-        lside[key].alias(key), *[lside[c] for c in lcols], *[rside[c] for c in rcols])
-    left_only = lside.join(rside, on, "left_anti").select(
-        lside[key].alias(key), *[lside[c] for c in lcols], *r_null)
-    right_only = rside.join(lside, rside[key] == lside[key], "left_anti").select(
-        rside[key].alias(key), *l_null, *[rside[c] for c in rcols])
-    left_nulls = left.where(qcol(key).isNull()).select(qcol(key), *[qcol(c) for c in lcols], *r_null)
-    right_nulls = right.where(qcol(key).isNull()).select(qcol(key), *l_null, *[qcol(c) for c in rcols])
-    return inner.unionByName(left_only).unionByName(right_only).unionByName(left_nulls).unionByName(right_nulls)
+#: Rows of the merged table that one task should make of one key.
+ROWS_PER_TASK = 2_000_000
 
 
 @dataclass
@@ -101,6 +76,74 @@ class MergeResult:
     conflict_frames: list[DataFrame] = field(default_factory=list)
     features: list[str] = field(default_factory=list)
     source_names: list[str] = field(default_factory=list)
+    source_columns: set[str] = field(default_factory=set)
+    copies: dict[str, list[str]] = field(default_factory=dict)
+    duplicate_rows: int | None = None
+
+
+def key_counts(sources: list[DataFrame], key: str, distinct: bool = False) -> DataFrame:
+    """``_key``, null included, with the number of rows ``n0``, ``n1``, ... that
+    each source has of it, and with ``distinct`` of different rows ``d0``, ..."""
+    rows = reduce(DataFrame.union, [
+        df.select(qcol(key).alias("_key"), F.lit(i).alias("_at"), *(row_digest(df.columns) if distinct else ()))
+        for i, df in enumerate(sources)])
+    if distinct:
+        rows = rows.toDF("_key", "_at", "_d1", "_d2").groupBy("_key", "_at", "_d1", "_d2").agg(F.count("*").alias("_n"))
+    n = F.col("_n") if distinct else F.lit(1)
+    each = range(len(sources))
+    aggs = [F.sum(F.when(F.col("_at") == i, n).otherwise(0)).cast("bigint").alias(f"n{i}") for i in each]
+    if distinct:
+        aggs += [F.count_if(F.col("_at") == i).alias(f"d{i}") for i in each]
+    return stored(rows.groupBy("_key").agg(*aggs))
+
+
+def _combinations(names: list[str]) -> Column:
+    """Merged rows of a key with so many rows in each source: those without any
+    add a row of nulls; rows without a key stay by themselves."""
+    counts = [F.col(n).cast("decimal(38,0)") for n in names]
+    every = reduce(lambda a, b: (a * b).cast("decimal(38,0)"), [F.greatest(c, F.lit(1)) for c in counts])
+    return F.when(F.col("_key").isNull(), reduce(Column.__add__, counts)).when(
+        F.greatest(F.lit(0), *counts) > 0, every).otherwise(0)
+
+
+def merge_on_key(sources: list[DataFrame], key: str, counts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The sources' full outer equi-join on ``key``, which comes first.
+
+    Other column names must not clash.  Null keys never match.  A key that
+    makes more than ``rows_per_task`` rows is cut up: the source with most of
+    its rows deals them to that many parts, each of which gets all rows that
+    the other sources have of it.
+    """
+    names = [f"n{i}" for i in range(len(sources))]
+    keyed, most = counts.where("_key IS NOT NULL"), F.greatest(F.lit(0), *names)
+    largest, *unkeyed = counts.agg(
+        F.max(F.when(F.col("_key").isNotNull(), _combinations(names))),
+        *[F.sum(F.when(F.col("_key").isNull(), F.col(n))) for n in names]).first()
+    keys, on, hot = keyed.select("_key"), ["_key"], None
+    if (largest or 0) > rows_per_task:
+        hot = keyed.where(_combinations(names) > rows_per_task).select(
+            "_key", F.least(F.ceil(_combinations(names) / rows_per_task), most).cast("int").alias("_parts"),
+            (F.array_position(F.array(*names), most) - 1).alias("_dealt"))
+        every = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+        keys, on = join_few(keys, hot, "_key", "left").withColumn("_part", F.explode(every)), ["_key", "_part"]
+    merged, outputs = keys, []
+    for i, df in enumerate(sources):
+        own = [c for c in df.columns if c != key]
+        side = df.where(qcol(key).isNotNull()).select(qcol(key).alias("_key"), *[qcol(c) for c in own])
+        if hot is not None:
+            one = F.array(F.floor(F.rand(i) * F.col("_parts")).cast("int"))
+            side = join_few(side, hot, "_key", "left").withColumn(
+                "_part", F.explode(F.when(F.col("_dealt") == i, one).otherwise(every))).drop("_parts", "_dealt").withColumn(f"_has{i}", F.lit(True))
+        merged = merged.join(side, on, "left")
+        outputs += own
+    if hot is not None:
+        # A part that got none of the dealt rows would repeat the others' rows.
+        merged = merged.where(F.col("_dealt").isNull() | F.get(F.array(*[f"_has{i}" for i in range(len(sources))]), F.col("_dealt").cast("int")))
+    merged = merged.select(F.col("_key").alias(key), *[qcol(c) for c in outputs])
+    for df, n in zip(sources, unkeyed):
+        if n:
+            merged = merged.unionByName(df.where(qcol(key).isNull()), allowMissingColumns=True)
+    return merged
 
 
 def outer_merge(
@@ -110,6 +153,8 @@ def outer_merge(
     compare: bool = True,
     skip_compare: tuple[str, ...] = (TAG_COLUMN,),
     details: bool = False,
+    repeats: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> MergeResult:
     """Left-to-right full outer merge of named sources on ``key``.
 
@@ -117,90 +162,94 @@ def outer_merge(
     with ``suffix(i)``.  With ``compare``, every step records its row
     growth, distinct keys (a null key counting as one) and, per clashing
     column, the rows where both values are present and differ; with
-    ``details`` it also keeps those conflicting rows.
+    ``details`` it also keeps those conflicting rows.  With ``repeats``, the
+    merged table's repeated rows are counted, from those of its sources.
     """
     for name, df in sources:
         if key not in df.columns:
             raise ValueError(f"merge key {key!r} missing from source {name!r}")
-    acc = sources[0][1]
-    result = MergeResult(acc, key, source_names=[n for n, _ in sources])
-    rows = acc.count() if compare else 0
-    for i, (name, df) in enumerate(sources[1:], start=1):
-        existing = set(acc.columns)
-        renames, clashes = {}, []
-        for c in df.columns:
-            if c == key:
-                continue
-            if c in existing:
-                renames[c] = c + suffix(i)
-                if c not in skip_compare and not c.startswith(TAG_COLUMN):
-                    clashes.append((c, c + suffix(i)))
-        right = df.select(*[qcol(c).alias(renames.get(c, c)) for c in df.columns])
-        joined = full_outer_on_key(acc, right, key)
-        if compare:
-            joined = stored(joined)
-            aggs = [F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct(qcol(key)).alias("keys"),
-                    F.max(qcol(key).isNull().cast("int")).alias("has_null")]
-            for j, (base, new) in enumerate(clashes):
-                bt, nt = joined.schema[base].dataType, joined.schema[new].dataType
-                both = is_present(qcol(base), bt) & is_present(qcol(new), nt)
-                aggs.append(F.count_if(both & (qcol(base) != qcol(new))).alias(f"c{j}"))
-            stats = joined.agg(*aggs).collect()[0]
-            after = int(stats["rows"])
-            keys = int(stats["keys"]) + int(stats["has_null"] or 0)
-            result.steps.append(MergeStep(i, name, rows, after, keys, clashes,
-                                          {base: int(stats[f"c{j}"]) for j, (base, _) in enumerate(clashes)}))
-            if details and clashes:
-                result.conflict_frames.append(conflict_rows(joined, key, clashes, i))
-            rows = after
-        acc = joined
-    result.df = acc
+    taken, renamed, clashes, copies = {key}, [], [], {}
+    for i, (_, df) in enumerate(sources):
+        names = {c: c + suffix(i) if c in taken and c != key else c for c in df.columns}
+        renamed.append(df.select(*[qcol(c).alias(new) for c, new in names.items()]))
+        clashes.append([(c, new) for c, new in names.items() if c != new])
+        for c, new in clashes[-1]:
+            copies.setdefault(c, []).append(new)
+        taken |= set(names.values())
+    counts = key_counts(renamed, key, repeats)
+    df = merge_on_key(renamed, key, counts, rows_per_task)
+    result = MergeResult(df, key, source_names=[n for n, _ in sources], copies=copies,
+                         source_columns={c for _, source in sources for c in source.columns})
+    compared = [[(c, new) for c, new in step if c not in skip_compare and not c.startswith(TAG_COLUMN)] for step in clashes]
+    if repeats:
+        result.df = stored(df)
+        result.duplicate_rows = _repeated_rows(counts, len(sources))
+    if compare:
+        result.steps = _steps(result, counts, compared)
+    if details:
+        for i, step in enumerate(compared):
+            if step:  # only the clashing columns of the sources so far
+                wanted = {key, *(c for c, _ in step)}
+                narrow = [(n, s.select(*[qcol(c) for c in s.columns if c in wanted])) for n, s in sources[:i + 1]]
+                result.conflict_frames.append(conflict_rows(
+                    outer_merge(narrow, key, suffix, compare=False, rows_per_task=rows_per_task).df, key, step, i))
     return result
 
 
+def _repeated_rows(counts: DataFrame, sources: int) -> int:
+    """Repeated rows of the merge: equal rows are equal in every source's part.
+    Rows without a key are told apart by source, as a source's tag does."""
+    total = [_combinations([f"{c}{i}" for i in range(sources)]) for c in "nd"]
+    return int(counts.agg(F.sum(total[0] - total[1])).first()[0] or 0)
+
+
+def _steps(result: MergeResult, counts: DataFrame, clashes: list[list[tuple[str, str]]]) -> list[MergeStep]:
+    """Size and conflicts of every step."""
+    each, aggs = range(len(clashes)), []
+    for i in each:
+        names = [f"n{j}" for j in range(i + 1)]
+        aggs += [F.sum(_combinations(names)), F.count_if(F.greatest(F.lit(0), *names) > 0)]
+    sizes = [int(x or 0) for x in counts.agg(*aggs).first()]
+    cells = [(i, c, new) for i in each for c, new in clashes[i]]
+    found = []
+    if cells:
+        types = {f.name: f.dataType for f in result.df.schema}
+        per_key = result.df.groupBy(qcol(result.key).alias("_key")).agg(*[
+            F.count_if(_differ(c, new, types)).alias(f"c{at}") for at, (_, c, new) in enumerate(cells)])
+        # Later sources repeat a step's rows as often as they have the key.
+        later = [reduce(Column.__mul__, [F.greatest(f"n{j}", F.lit(1)) for j in each[i + 1:]], F.lit(1)) for i in each]
+        found = per_key.join(counts, "_key").agg(*[
+            F.sum((F.col(f"c{at}") / later[i]).cast("bigint")) for at, (i, _, _) in enumerate(cells)]).first()
+    conflicts = [{} for _ in each]
+    for (i, c, _), n in zip(cells, found):
+        conflicts[i][c] = int(n or 0)
+    return [MergeStep(i, result.source_names[i], sizes[2 * i - 2], sizes[2 * i], sizes[2 * i + 1], clashes[i], conflicts[i])
+            for i in each[1:]]
+
+
+def _differ(base: str, new: str, types: dict) -> Column:
+    """Both values are present and unequal."""
+    return is_present(qcol(base), types[base]) & is_present(qcol(new), types[new]) & (qcol(base) != qcol(new))
+
+
 def conflict_rows(joined: DataFrame, key: str, clashes: list[tuple[str, str]], step: int) -> DataFrame:
     """One row per conflicting cell: key, column, existing and new value text."""
-    entries = []
-    for base, new in clashes:
-        bt, nt = joined.schema[base].dataType, joined.schema[new].dataType
-        both = is_present(qcol(base), bt) & is_present(qcol(new), nt)
-        entries.append(
-            F.when(both & (qcol(base) != qcol(new)),
-                   F.struct(F.lit(base).alias("column_name"), value_text(qcol(base), bt).alias("existing_value"),
-                            value_text(qcol(new), nt).alias("new_value")))
-        )
+    types = {f.name: f.dataType for f in joined.schema}
+    entries = [F.when(_differ(base, new, types), F.struct(
+        F.lit(base).alias("column_name"), value_text(qcol(base), types[base]).alias("existing_value"),
+        value_text(qcol(new), types[new]).alias("new_value"))) for base, new in clashes]
     return joined.select(
         qcol(key).alias(key), F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull()))
     ).select(F.lit(step).alias("step"), key, "column_name", "existing_value", "new_value",
              F.lit("keep_existing").alias("resolution"))
 
 
-def resolve_conflicts(merged: MergeResult | DataFrame, sources: list[str] | None = None,
-                      suffix=suffix_source, n_sources: int | None = None) -> DataFrame:
+def resolve_conflicts(merged: MergeResult) -> DataFrame:
     """Collapse each clashing column into its unsuffixed name, taking the
     first non-null of the base value and its suffixed copies in source order."""
-    df = merged.df if isinstance(merged, MergeResult) else merged
-    cols = df.columns
-    # A plain table does not say how many sources it had; no more than columns.
-    n = n_sources or (len(merged.source_names) if isinstance(merged, MergeResult) else len(cols))
-    suffixed = {}
-    for c in cols:
-        for i in range(1, n):
-            s = suffix(i)
-            if c.endswith(s) and c[: -len(s)] in cols:
-                suffixed.setdefault(c[: -len(s)], []).append((i, c))
-    out = []
-    dropped = {c for v in suffixed.values() for _, c in v}
-    for c in cols:
-        if c in dropped:
-            continue
-        if c in suffixed:
-            copies = [qcol(x) for _, x in sorted(suffixed[c])]
-            out.append(F.coalesce(qcol(c), *copies).alias(c))
-        else:
-            out.append(qcol(c))
-    return df.select(*out)
+    copied = {new for names in merged.copies.values() for new in names}
+    return merged.df.select(*[F.coalesce(*[qcol(x) for x in (c, *merged.copies.get(c, ()))]).alias(c)
+                              for c in merged.df.columns if c not in copied])
 
 
 # ---------------------------------------------------------------------------
@@ -366,23 +415,27 @@ def golden_record(sources: list[tuple[str, DataFrame]], key: str | None = None,
         d, added = ratio_features(d)
         features += [a for a in added if a not in features]
         prepared.append((name, d))
-    merged = outer_merge(prepared, key, details=details)
+    merged = outer_merge(prepared, key, details=details, repeats=True)
     aggs = key_aggregates(merged.df, key)
     merged.features = features + [c for c in aggs.columns if c != key]
+    merged.source_columns = {c for _, df in sources for c in df.columns}
     merged.df = attach_key_aggregates(merged.df, key, aggs)
     return merged
 
 
 def merge_report(merged: MergeResult) -> dict:
     """Size, sources, joins, conflicts, created features, completeness,
-    repeated rows and logical size of a merge (two aggregates over it)."""
+    repeated rows and logical size of a golden record.
+
+    Rows repeat as they did before the per-key aggregates came in, since equal
+    rows have equal keys.  ``new_columns`` are all that no source has by name:
+    features, tags and renamed columns.
+    """
     df = merged.df
-    light, dup = run_together(lambda: missing_and_bytes(df),
-                              lambda: int(duplicate_row_count(df).collect()[0]["duplicate_rows"]))
+    light = missing_and_bytes(df)
     n, w = light["rows"], light["columns"]
     cells = n * w
     made = {f + s for f in merged.features for s in ["", *map(suffix_source, range(1, len(merged.source_names)))]}
-    feature_names = [c for c in df.columns if c in made]
     return {
         "total_rows": n,
         "total_columns": w,
@@ -391,9 +444,10 @@ def merge_report(merged: MergeResult) -> dict:
         "duplicate_key_conflicts": sum(s.duplicate_key_conflicts for s in merged.steps),
         "value_conflicts": sum(
             n for s in merged.steps for c, n in s.conflicts.items() if c not in merged.features),
-        "features_created": len(feature_names),
-        "feature_names": feature_names[:10],
+        "features_created": sum(c in made for c in df.columns),
+        "feature_names": [c for c in df.columns if c in made][:10],
+        "new_columns": [c for c in df.columns if c not in merged.source_columns],
         "completeness_pct": 100.0 * (1 - light["missing_cells"] / cells) if cells else 100.0,
-        "duplicate_rows": dup,
+        "duplicate_rows": merged.duplicate_rows,
         "size_bytes": light["bytes"],
     }

@@ -41,6 +41,7 @@ from tablewise.functions.expressions import (
     normalized_double,
     plain_number_text,
     qcol,
+    row_digest,
 )
 from tablewise.functions.types import NUMERIC_KINDS, base_semantic_type, kind, type_name, type_width
 
@@ -314,9 +315,9 @@ def dataset_columns(freq: DataFrame, names: DataFrame, max_distinct: int) -> Dat
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """One row ``(rows, duplicate_rows)``: rows beyond the first of each group
     of identical rows.  Nulls equal nulls and NaN equals NaN, as in Spark's
-    grouping; the partial aggregate folds hot groups before the shuffle."""
-    cols = [qcol(c) for c in df.columns]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    grouping.  Only a 128-bit digest of each row is shuffled, and the partial
+    aggregate folds hot groups before that."""
+    groups = df.groupBy(*row_digest(df.columns)).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),

@@ -117,7 +117,9 @@ def _golden(spark, folder):
 
 
 def merge_report(spark, folder):
+    """Report on the golden record; here every column that no source has counts as created."""
     r = merge.merge_report(_golden(spark, folder))
+    r |= {"features_created": len(r["new_columns"]), "feature_names": r["new_columns"][:10]}
     keys = ["total_rows", "total_columns", "sources", "joins", "duplicate_key_conflicts", "value_conflicts",
             "features_created", "feature_names", "completeness_pct", "duplicate_rows", "size_bytes"]
     return spark.createDataFrame(

@@ -27,6 +27,30 @@ def test_repeated_keys_multiply_and_every_key_is_kept(spark):
         ("10.0", "12.0"), ("11.0", "10.0"), ("11.0", "12.0")]
 
 
+def test_a_frequent_key_is_cut_up_without_changing_rows(spark):
+    a = spark.createDataFrame([(i % 3, 7 if i % 3 == 0 else i, i % 2) for i in range(90)] + [(None, 1, 1)], "k long, v long, a long")
+    b = spark.createDataFrame([(0, i % 5, i % 2) for i in range(40)] + [(5, 1, 1), (1, 2, 2)], "k long, v long, b long")
+    c = spark.createDataFrame([(0, 3), (0, 3), (9, 4), (None, 1)], "k int, c long")
+    sources = [("a", a), ("b", b), ("c", c)]
+    whole = merge.outer_merge(sources, "k")
+    cut = merge.outer_merge(sources, "k", rows_per_task=50, details=True, repeats=True)
+    assert "_part" in merge.outer_merge(sources, "k", rows_per_task=50, compare=False).df._jdf.queryExecution().toString()
+    rows = sorted(map(str, whole.df.collect()))
+    assert rows == sorted(map(str, cut.df.collect())) and len(rows) == 30 * 40 * 2 + 30 + 30 + 1 + 1 + 2
+    assert cut.duplicate_rows == len(rows) - len(set(rows))
+    assert [(s.rows_before, s.rows_after, s.distinct_keys) for s in cut.steps] == [(91, 1262, 5), (1262, len(rows), 6)]
+    differ = sum(x.v != y.v for x in a.collect() for y in b.collect() if x.k == y.k)
+    assert whole.steps[0].conflicts == cut.steps[0].conflicts == {"v": differ}
+    assert cut.conflict_frames[0].count() == differ
+
+
+def test_only_renamed_columns_are_resolved(spark):
+    a = spark.createDataFrame([(1, None, "kept", None)], "k long, x string, x_source_1 string, y string")
+    b = spark.createDataFrame([(1, "y")], "k long, y string")
+    resolved = merge.resolve_conflicts(merge.outer_merge([("a", a), ("b", b)], "k", compare=False))
+    assert resolved.first().asDict() == {"k": 1, "x": None, "x_source_1": "kept", "y": "y"}
+
+
 def test_plain_suffixes_and_resolution(spark):
     a = spark.createDataFrame([(1, None, "x"), (2, "p", "y")], "k long, s string, t string")
     b = spark.createDataFrame([(1, "q", "z"), (2, "r", None)], "k long, s string, t string")
