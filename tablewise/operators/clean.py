@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tablewise.functions.expressions import qcol
 from tablewise.functions.storage import stored
 from tablewise.functions.types import NUMERIC_KINDS, kind, type_name
+from tablewise.operators.dictionary import number_rows
 from tablewise.operators.profile import TableProfile
 
 SPARED_FROM_SCALING = {"target", "label", "y", "id", "sk_id_curr", "sk_id_prev"}
@@ -307,13 +308,11 @@ def narrow_floats(df: DataFrame, tolerance: float = 5e-4) -> Step:
     return Step(_replace(df, repl), log, details)
 
 
-def category_dictionaries(p: TableProfile, positions: list[int]) -> DataFrame:
-    """``(pos, dictionary)``: sorted distinct non-null values per column."""
-    return (
-        p.freq.where(F.col("k").isNotNull() & F.col("pos").isin(positions))
-        .groupBy("pos")
-        .agg(F.sort_array(F.collect_list("k")).alias("dictionary"))
-    )
+def category_codes(p: TableProfile, positions: list[int]) -> DataFrame:
+    """``(pos, value, code)``: each column's distinct non-null values, numbered
+    from 0 in ascending order."""
+    values = p.freq.where(F.col("k").isNotNull() & F.col("pos").isin(positions))
+    return number_rows(values.select("pos", F.col("k").alias("value")), ["value"], within="pos")
 
 
 def encode_categories(df: DataFrame, profile: TableProfile | None = None, ratio: float = 0.5,

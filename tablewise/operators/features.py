@@ -1,5 +1,4 @@
-"""Derived features: credit ratios, sentinel removal, one-hot indicators and
-per-key aggregates."""
+"""Derived features: credit ratios, sentinel removal and per-key aggregates."""
 
 from __future__ import annotations
 
@@ -61,56 +60,6 @@ def sentinel_to_null(df: DataFrame, columns=SENTINEL_COLUMNS, sentinel: int = NO
     ])
 
 
-def one_hot_encode(df: DataFrame, nan_indicator: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Replace each string column by 0/1 indicators ``{col}_{value}`` in
-    ascending value order, plus ``{col}_nan``.
-
-    Returns the encoded table and one row per indicator
-    ``(source_column, indicator_column, value, ones)``.  Vocabularies come
-    from one grouped count and become columns, whatever their number.  An
-    indicator whose name is taken, as that of nulls is by a text ``nan``,
-    gets underscores added.
-    """
-    strings = [f.name for f in df.schema.fields if kind(f.dataType) == "string"]
-    spark = df.sparkSession
-    schema = "source_column string, indicator_column string, value string, ones bigint"
-    if not strings:
-        return df, spark.createDataFrame([], schema)
-    entries = [F.struct(F.lit(c).alias("c"), qcol(c).alias("v")) for c in strings]
-    counts = (
-        df.select(F.inline(F.array(*entries)))
-        .groupBy("c", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    vocab: dict[str, list[tuple]] = {c: [] for c in strings}
-    for r in counts.collect():
-        vocab[r["c"]].append((r["v"], r["n"]))
-    rows, exprs, taken = [], [], {f.name for f in df.schema.fields if f.name not in vocab}
-
-    def free(name: str) -> str:
-        while name in taken:
-            name += "_"
-        taken.add(name)
-        return name
-
-    for f in df.schema.fields:
-        c = f.name
-        if c not in vocab:
-            exprs.append(qcol(c))
-            continue
-        values = sorted((v for v in vocab[c] if v[0] is not None), key=lambda t: t[0])
-        nulls = sum(n for v, n in vocab[c] if v is None)
-        for v, n in values:
-            ind = free(f"{c}_{v}")
-            exprs.append(F.when(qcol(c) == F.lit(v), 1).otherwise(0).cast("tinyint").alias(ind))
-            rows.append((c, ind, v, int(n)))
-        if nan_indicator:
-            ind = free(f"{c}_nan")
-            exprs.append(F.when(qcol(c).isNull(), 1).otherwise(0).cast("tinyint").alias(ind))
-            rows.append((c, ind, None, int(nulls)))
-    return df.select(*exprs), spark.createDataFrame(rows, schema)
-
-
 def aggregate_columns(df: DataFrame, key: str) -> list[str]:
     """Numeric non-key columns, skipping names that start with '_source_'."""
     return [f.name for f in df.schema.fields
@@ -152,15 +101,3 @@ def attach_key_aggregates(df: DataFrame, key: str, aggregates: DataFrame | None
     return df.join(right, qcol(key) == F.col("__k"), "left").select(
         *[qcol(c) for c in df.columns], *[qcol(c) for c in agg_cols]
     )
-
-
-def write_case_exact(df: DataFrame, path: str) -> None:
-    """Write Parquet whose column names may differ only in letter case
-    (indicators of 'Working' and 'working'), which Parquet allows."""
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        df.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)

@@ -8,6 +8,7 @@ job's output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.operators import clean
 from tablewise.operators.profile import TableProfile
@@ -97,7 +98,8 @@ def loan_narrow_floats(spark, folder):
 
 
 def loan_encode_categories(spark, folder):
-    """Categorical marking of string columns with their dictionaries."""
+    """Categorical marking of string columns with their dictionaries.  The
+    numbered values are written beside the marked table."""
     df = read_table(spark, folder, "loan_applications")
     p = TableProfile(df)
     step = clean.encode_categories(df, p)
@@ -108,8 +110,9 @@ def loan_encode_categories(spark, folder):
         [(d["position"], d["column_name"], d["distinct_count"], d["categorical"]) for d in step.details],
         "pos int, column_name string, distinct_count bigint, categorical boolean",
     )
-    dictionaries = clean.category_dictionaries(p, cats) if cats else spark.createDataFrame(
-        [], "pos int, dictionary array<string>")
+    clean.category_codes(p, cats).write.parquet(f"{out}/dictionary")
+    codes = spark.read.schema("pos int, value string, code bigint").parquet(f"{out}/dictionary")
+    dictionaries = codes.groupBy("pos").agg(F.sort_array(F.collect_list("value")).alias("dictionary"))
     return meta.join(dictionaries, "pos", "left").orderBy("pos").select(
         "column_name", "distinct_count", "categorical", "dictionary")
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.operators import features, merge
+from tablewise.operators import dictionary, features, merge
 from tablewise.operators.report import write_json_document
 from tablewise.plans.common import job_folder, read_table
 
@@ -31,10 +31,13 @@ def prior_sentinel_to_null(spark, folder):
 
 
 def loan_one_hot_encode(spark, folder):
-    """Indicator columns per string value; writes the encoded table."""
-    encoded, indicators = features.one_hot_encode(read_table(spark, folder, "loan_applications"))
-    features.write_case_exact(encoded, job_folder(spark, "one_hot_encode") + "/table")
-    return indicators
+    """Indicators of all string values.  Writes the table with the numbers of
+    each row's indicators in place of its strings, and the indicators beside it."""
+    encoded, indicators = dictionary.one_hot_codes(read_table(spark, folder, "loan_applications"))
+    out = job_folder(spark, "one_hot_encode")
+    encoded.write.parquet(f"{out}/table")
+    indicators.write.parquet(f"{out}/indicators")
+    return spark.read.schema(indicators.schema).parquet(f"{out}/indicators").drop("code")
 
 
 def installment_key_aggregates(spark, folder):

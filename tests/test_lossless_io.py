@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import Row
 
-from tablewise.operators.features import one_hot_encode
+from tablewise.operators.dictionary import one_hot_encode
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.columns import missing_by_column, table_overview
 from tablewise.operators.report import subject_of

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewise.operators import features, merge
+from tablewise.operators import dictionary, features, merge
 
 
 def test_null_keys_never_match(spark):
@@ -105,7 +105,7 @@ def test_key_aggregates_single_and_null_rows(spark):
 
 def test_one_hot_ones_sum_to_rows(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "s string, n long")
-    encoded, indicators = features.one_hot_encode(df)
+    encoded, indicators = dictionary.one_hot_encode(df)
     rows = indicators.collect()
     assert [r["indicator_column"] for r in rows] == ["s_a", "s_b", "s_nan"]
     assert sum(r["ones"] for r in rows) == 4
