@@ -60,7 +60,7 @@ def _profile(df: DataFrame, profile: TableProfile | None) -> TableProfile:
 def drop_constant_columns(df: DataFrame, profile: TableProfile | None = None) -> Step:
     """Drop columns with at most one distinct non-missing value."""
     p = _profile(df, profile)
-    const = [c for c in p.basic_columns if c["distinct_count"] <= 1]
+    const = p.constant_columns
     log = [_entry("drop_constant", c["column_name"], c["distinct_count"], c["position"]) for c in const]
     return Step(df.drop(*[c["column_name"] for c in const]), log, const)
 
@@ -368,6 +368,7 @@ def clean_table(df: DataFrame, profile: TableProfile | None = None) -> CleaningR
     p0 = _profile(df, profile)
     had_repeats = p0.duplicate_rows > 0
     steps: dict[str, Step] = {}
+    p0.basic_columns  # later steps need the frequency table anyway
     s = drop_constant_columns(df, p0)
     steps["drop_constant"] = s
     cur = s.df

@@ -88,7 +88,7 @@ def constant_columns(df: DataFrame, profile: TableProfile | None = None) -> Data
     p = _profile(df, profile)
     return _frame(
         df,
-        [(c["column_name"], c["position"], c["distinct_count"]) for c in p.basic_columns if c["distinct_count"] <= 1],
+        [(c["column_name"], c["position"], c["distinct_count"]) for c in p.constant_columns],
         "column_name string, position int, distinct_count bigint",
     )
 
@@ -153,8 +153,9 @@ def numeric_summary(df: DataFrame, profile: TableProfile | None = None) -> DataF
 def quick_stats(df: DataFrame, profile: TableProfile | None = None, limit: int = 5) -> DataFrame:
     """min, max, mean, median and std of the first five numeric columns,
     rounded to four places; columns with no value are skipped, not replaced."""
-    p = _profile(df, profile)
-    numeric = [c for c in p.columns if c["kind"] in NUMERIC_KINDS][:limit]
+    names = [f.name for f in df.schema.fields if kind(f.dataType) in NUMERIC_KINDS][:limit]
+    p = _profile(df.select(*map(qcol, names)), profile)
+    numeric = [c for c in p.columns if c["column_name"] in names] if names else []
     rows = []
     for c in numeric:
         if c["non_null"] == 0:

@@ -296,8 +296,8 @@ def outlier_counts(freq: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def dataset_columns(freq: DataFrame, names: DataFrame, max_distinct: int) -> DataFrame:
-    """One row per data set and column with what scoring needs: ``ds, pos,
-    name, numeric, rows, missing, distinct, iqr, outliers``.
+    """One row per data set and column: ``ds, pos, name, numeric, rows, missing,
+    distinct, min, max, mean, std, median, iqr, outliers``.
 
     ``names`` holds ``pos``, ``name`` and ``numeric``, and ``ds`` if the data
     sets have different columns.
@@ -309,6 +309,7 @@ def dataset_columns(freq: DataFrame, names: DataFrame, max_distinct: int) -> Dat
     return stats.join(outlier_counts(freq, fences), ["ds", "pos"], "left").join(
         names, [c for c in ("ds", "pos") if c in names.columns]).select(
         "ds", "pos", "name", "numeric", (F.col("missing") + F.col("non_null")).alias("rows"), "missing", "distinct",
+        F.col("vmin").alias("min"), F.col("vmax").alias("max"), "mean", "std", "median",
         iqr.alias("iqr"), F.coalesce("iqr_outliers", F.lit(0)).alias("outliers"))
 
 
@@ -469,6 +470,27 @@ class TableProfile:
                 "bytes": int(nbytes or 0)})
         return out
 
+    @cached_property
+    def constant_columns(self) -> list[dict]:
+        """Columns with at most one distinct non-missing value: those whose
+        least and greatest value are equal, from one aggregate over the rows
+        unless the frequency table is there already."""
+        if "_first" in self.__dict__:
+            return [c for c in self.basic_columns if c["distinct_count"] <= 1]
+        aggs = []
+        for s in self.specs:
+            col = qcol(s.name)
+            if s.kind == "floating":
+                col = normalized_double(col)
+            elif s.kind in ("binary", "other"):
+                col = distinct_key(col, s.dtype)
+            value = F.when(~is_missing(qcol(s.name), s.dtype), col)
+            least, greatest = F.min(value), F.max(value)
+            aggs.append(F.when(least.isNull(), 0).when(least == greatest, 1).otherwise(2))
+        found = self.df.agg(*aggs).first() if aggs else ()
+        return [{"column_name": s.name, "position": s.position, "distinct_count": n}
+                for s, n in zip(self.specs, found) if n <= 1]
+
     @property
     def counted_columns(self) -> list[dict]:
         """Missing counts, means and bytes by the cheapest way: from the

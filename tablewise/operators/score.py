@@ -119,31 +119,39 @@ def range_rules(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[tuple[st
     return rules
 
 
+def violations_by_policy(df: DataFrame, policies: list[Policy]) -> list[list[dict]]:
+    """For each policy one dict per applicable plausibility rule: rule, column,
+    violations, weight and penalty.  Nulls never violate.  One aggregate counts
+    for all policies, each different condition once."""
+    rules = [range_rules(df, policy) for policy in policies]
+    conditions = {str(cond): cond for own in rules for _, _, cond, _ in own}
+    if not conditions:
+        return [[] for _ in policies]
+    counts = dict(zip(conditions, df.agg(*[F.count_if(cond) for cond in conditions.values()]).first()))
+    return [[
+        {"rule": name, "column_name": col, "violations": int(counts[str(cond)] or 0), "weight": float(w),
+         "penalty": float(w) if counts[str(cond)] else 0.0}
+        for name, col, cond, w in own] for own in rules]
+
+
 def range_rule_violations(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[dict]:
-    """One dict per applicable plausibility rule: rule, column, violations,
-    weight and penalty.  Nulls never violate.  All counts come from one aggregate."""
-    rules = range_rules(df, policy)
-    if not rules:
-        return []
-    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond, _) in enumerate(rules)]).collect()[0]
-    return [
-        {"rule": name, "column_name": col, "violations": int(counts[f"r{i}"] or 0), "weight": float(w),
-         "penalty": float(w) if (counts[f"r{i}"] or 0) > 0 else 0.0}
-        for i, (name, col, _, w) in enumerate(rules)
-    ]
+    """The plausibility rules of one policy."""
+    return violations_by_policy(df, [policy])[0]
+
+
+def is_binary_column(name: str) -> bool:
+    """Whether a column should hold two values at most."""
+    return name.lower() == "target" or name.lower().startswith("flag_")
 
 
 def binary_rule_checks(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> list[dict]:
     """Target and flag_* columns holding more than two distinct values."""
     out = []
     for c in profile.basic_columns:
-        lower = c["column_name"].lower()
-        if lower == "target":
-            weight = policy.target_nonbinary_penalty
-        elif lower.startswith("flag_"):
-            weight = policy.flag_nonbinary_penalty
-        else:
+        if not is_binary_column(c["column_name"]):
             continue
+        target = c["column_name"].lower() == "target"
+        weight = policy.target_nonbinary_penalty if target else policy.flag_nonbinary_penalty
         if weight is None:
             continue
         u = c["distinct_count"]
@@ -165,7 +173,7 @@ def duplicate_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) ->
 
 
 def constant_penalty(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> dict:
-    k = sum(1 for c in profile.basic_columns if c["distinct_count"] <= 1)
+    k = len(profile.constant_columns)
     return {"constant_columns": k, "penalty": min(policy.constant_per_column * k, policy.constant_cap)}
 
 
@@ -200,13 +208,22 @@ def run_together(*thunks):
 
 
 def score_table(profile: TableProfile, policy: Policy = DEFAULT_POLICY) -> dict:
-    """All penalties, the unrounded score, the rounded score and the grade.
+    """All penalties, the unrounded score, the rounded score and the grade."""
+    return score_by_policy(profile, [policy])[0]
+
+
+def score_by_policy(profile: TableProfile, policies: list[Policy]) -> list[dict]:
+    """The same under each policy, from one set of jobs.
 
     The column statistics, the duplicate count and the plausibility rules
     are independent jobs and run at the same time.
     """
     _, _, ranges = run_together(lambda: profile.columns, lambda: profile.duplicate_rows,
-                                lambda: range_rule_violations(profile.df, policy))
+                                lambda: violations_by_policy(profile.df, policies))
+    return [_score(profile, policy, own) for policy, own in zip(policies, ranges)]
+
+
+def _score(profile: TableProfile, policy: Policy, ranges: list[dict]) -> dict:
     parts = {
         "duplicate_penalty": duplicate_penalty(profile, policy)["penalty"],
         "constant_penalty": constant_penalty(profile, policy)["penalty"],
@@ -247,9 +264,8 @@ def policy_scores(df: DataFrame, policies: DataFrame, profile: TableProfile | No
     """One row per stored policy: id, name, total penalty, score and grade,
     all from a single profile of the table."""
     profile = profile or TableProfile(df)
-    rows = []
-    for p in load_policies(policies):
-        s = score_table(profile, p)
+    rows, loaded = [], load_policies(policies)
+    for p, s in zip(loaded, score_by_policy(profile, loaded)):
         rows.append((int(p.policy_id), p.policy_name, float(s["total_penalty"]), float(s["quality_score"]), s["grade"]))
     return df.sparkSession.createDataFrame(
         rows, "policy_id bigint, policy_name string, total_penalty double, quality_score double, grade string"

@@ -4,9 +4,8 @@ reports and the table inventory."""
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,98 +14,77 @@ from tablewise.functions.types import kind
 from tablewise.operators import report
 from tablewise.operators.profile import dataset_columns, frequency_table
 from tablewise.operators.score import score_frame
-from tablewise.functions.storage import shared_folder
+from tablewise.functions.storage import shared_folder, stored
 from tablewise.plans.common import job_folder, read_table
 from tablewise.sources import uploads
 from tablewise.sources.files import write_csv
 
 
 class LoadedUploads:
-    """Parsed and typed cells of a set of uploaded files, computed once."""
+    """A set of uploaded files, parsed once, with their typed cells."""
 
     def __init__(self, files: DataFrame):
         self.spark = files.sparkSession
         self.files = files
-        self.parsed = uploads.parse_uploads(files).persist(StorageLevel.MEMORY_AND_DISK)
+        self.parsed = stored(uploads.parse_uploads(files))
         self.statuses = uploads.file_statuses(self.parsed)
-        self.typed = uploads.typed_cells(self.parsed).persist(StorageLevel.MEMORY_AND_DISK)
-        self.types = uploads.column_types(self.typed)
 
-    def release(self):
-        self.typed.unpersist()
-        self.parsed.unpersist()
+    @cached_property
+    def typed(self) -> DataFrame:
+        return stored(uploads.typed_cells(self.parsed))
 
+    @cached_property
+    def types(self) -> DataFrame:
+        return uploads.column_types(self.typed)
 
-def _uploads(spark: SparkSession, folder: str) -> LoadedUploads:
-    return LoadedUploads(read_table(spark, folder, "upload_files"))
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        """Every value of every column with its number of occurrences."""
+        return stored(frequency_table(uploads.upload_cells_for_profile(self.typed)))
 
-
-def ingest_statuses(loaded: LoadedUploads) -> DataFrame:
-    return loaded.statuses.select(
-        "file_id", "file_name", "file_format", "status",
-        F.when(F.col("status") == "loaded", F.col("row_count")).cast("long").alias("row_count"),
-        F.when(F.col("status") == "loaded", F.col("column_count")).cast("long").alias("column_count"),
-    )
+    @cached_property
+    def columns(self) -> DataFrame:
+        """Statistics of every column of every loaded file."""
+        names = self.types.select(F.col("file_id").cast("string").alias("ds"), "pos", F.col("column_name").alias("name"),
+                                  F.col("data_type").isin("BIGINT", "DOUBLE").alias("numeric"))
+        most = int(self.statuses.agg(F.max("row_count")).first()[0] or 0)
+        return stored(dataset_columns(self.frequencies, names, most))
 
 
-def write_loaded_tables(loaded: LoadedUploads, out: str) -> None:
-    """Every loaded file's typed cells, one partition per file, plus the
-    column types; :func:`tablewise.sources.uploads.wide_table` rebuilds a
-    file's wide table from its partition."""
-    ok = loaded.statuses.where(F.col("status") == "loaded").select("file_id")
-    loaded.typed.join(ok, "file_id", "left_semi").write.mode("overwrite").partitionBy("file_id").parquet(
-        f"{out}/cells")
-    loaded.types.join(ok, "file_id", "left_semi").write.mode("overwrite").parquet(f"{out}/column_types")
+def _uploads(spark: SparkSession, folder: str) -> LoadedUploads:
+    return LoadedUploads(read_table(spark, folder, "upload_files"))
 
 
 def upload_ingest(spark, folder):
-    """Load every uploaded file and report one status per file."""
+    """Load every uploaded file into its own typed table and report one status per file."""
     loaded = _uploads(spark, folder)
-    write_loaded_tables(loaded, job_folder(spark, "upload_ingest"))
-    return ingest_statuses(loaded)
+    uploads.write_tables(loaded.parsed, loaded.types, job_folder(spark, "upload_ingest") + "/tables")
+    ok = F.col("status") == "loaded"
+    return loaded.statuses.select("file_id", "file_name", "file_format", "status", F.when(ok, F.col("row_count")).alias("row_count"),
+                                  F.when(ok, F.col("column_count")).alias("column_count"))
 
 
 def ingest_manifest(spark, folder):
     """Reader route and parse status of every uploaded file."""
-    loaded = _uploads(spark, folder)
-    ext = loaded.statuses.select("file_id", "extension", "status", "row_count")
     reader = F.when(F.col("extension") == ".csv", "csv").when(F.col("extension").isin(".xlsx", ".xls"), "excel")
-    status = (F.when(reader.isNull(), "unsupported").when(F.col("extension") == ".xls", "unreadable")
-              .when(F.col("status") == "loaded", "ok").otherwise(F.col("status")))
-    return ext.select("file_id", "extension", reader.alias("reader"), status.alias("status"),
-                      F.when(status == "ok", F.col("row_count")).cast("long").alias("row_count"))
+    status = (F.when(reader.isNull(), "unsupported").when(F.col("size") == 0, "empty")
+              .when(F.col("extension") == ".xls", "unreadable").when(F.col("status") == "loaded", "ok").otherwise(F.col("status")))
+    return _uploads(spark, folder).statuses.select(
+        "file_id", "extension", reader.alias("reader"), status.alias("status"),
+        F.when(status == "ok", F.col("row_count")).alias("row_count"))
 
 
 def _scan(loaded: LoadedUploads, fmt: str) -> DataFrame:
     """Column rows of the loaded and header-only files of one format."""
-    st = loaded.statuses.where(F.col("file_format") == fmt)
-    files = st.where(F.col("status") == "loaded")
-    header_only = st.where((F.col("status") == "empty") & (F.length("header") > 0)).select("file_id", "header")
-    cols = loaded.types.join(files.select("file_id", "row_count"), "file_id").select(
-        "file_id", "column_name", F.col("pos").alias("position"), "data_type", "non_null",
-        F.col("row_count").cast("long").alias("row_count"))
+    files = loaded.parsed.where(F.col("file_format") == fmt)
+    cols = loaded.types.join(files.where("status = 'loaded'").select("file_id", F.size("rows").alias("n")), "file_id").select(
+        "file_id", "column_name", F.col("pos").alias("position"), "data_type", "non_null", F.col("n").cast("bigint").alias("row_count"))
     # Header-only files keep their columns, typed STRING with no values.
-    return cols.unionByName(_header_columns(loaded.spark, header_only))
-
-
-def _header_columns(spark, header_only: DataFrame) -> DataFrame:
-    def split(batches):
-        import csv as _csv
-        import io as _io
-
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for fid, header in zip(pdf["file_id"], pdf["header"]):
-                recs = [r for r in _csv.reader(_io.StringIO(header or "", newline="")) if r]
-                for i, name in enumerate(recs[0] if recs else []):
-                    out.append((int(fid), name, i + 1, "STRING", 0, 0))
-            yield pd.DataFrame(out, columns=["file_id", "column_name", "position", "data_type", "non_null",
-                                             "row_count"])
-
-    return header_only.mapInPandas(
-        split, "file_id long, column_name string, position int, data_type string, non_null long, row_count long")
+    none = F.lit(0).cast("bigint")
+    return cols.unionByName(files.where("status = 'empty'").select(
+        "file_id", F.posexplode("names").alias("position", "column_name")).select(
+        "file_id", "column_name", (F.col("position") + 1).alias("position"), F.lit("STRING").alias("data_type"),
+        none.alias("non_null"), none.alias("row_count")))
 
 
 def csv_scan(spark, folder):
@@ -148,22 +126,16 @@ def csv_bounded_scan(spark, folder):
 def upload_profiles(loaded: LoadedUploads) -> DataFrame:
     """Per loaded file: shape, missing cells, repeated rows, anomalies, score and grade.
 
-    One frequency table over all files' cells, keyed by file, gives every
-    column's statistics; repeated rows come from one grouping of row
-    signatures; the score is computed per file by Spark expressions.
+    Repeated rows come from one grouping of row digests; the score is computed
+    per file by Spark expressions.
     """
     ok = loaded.statuses.where(F.col("status") == "loaded").select("file_id", "row_count", "column_count")
-    typed = loaded.typed.join(ok.select("file_id"), "file_id", "left_semi")
-    freq = frequency_table(uploads.upload_cells_for_profile(typed)).persist(StorageLevel.MEMORY_AND_DISK)
-    names = loaded.types.select(F.col("file_id").cast("string").alias("ds"), "pos", F.col("column_name").alias("name"),
-                                F.col("data_type").isin("BIGINT", "DOUBLE").alias("numeric"))
-    most = int(ok.agg(F.max("row_count")).first()[0] or 0)
-    col_stats = dataset_columns(freq, names, most)
-    sig = typed.groupBy("file_id", "row_no").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("sig"))
-    dups = sig.groupBy("file_id", "sig").agg(F.count(F.lit(1)).alias("n")).groupBy("file_id").agg(
-        F.sum(F.col("n") - 1).alias("duplicate_rows")).select(F.col("file_id").cast("string").alias("ds"),
-                                                              "duplicate_rows")
+    col_stats, typed = loaded.columns, loaded.typed
+    # Hashes of a row's cells, each with its place, add up to one digest in any order.
+    cells = uploads.upload_cells_for_profile(typed).select(
+        "ds", "row_no", *[F.xxhash64(F.lit(i), "pos", "k").alias(f"h{i}") for i in range(2)])
+    rows = cells.groupBy("ds", "row_no").agg(F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1"))
+    dups = rows.groupBy("ds", "h0", "h1").agg(F.count("*").alias("n")).groupBy("ds").agg(F.sum(F.col("n") - 1).alias("duplicate_rows"))
     lname = F.lower(F.col("name"))
     viol = typed.groupBy(F.col("file_id").cast("string").alias("ds")).agg(
         F.count_if((lname == "days_birth") & (F.col("dval") > 0)).alias("birth_positive"),
@@ -184,23 +156,6 @@ def upload_profiles(loaded: LoadedUploads) -> DataFrame:
     )
 
 
-def upload_quality_report(spark, folder):
-    """Score every loaded upload on all its rows; store and verify the reports."""
-    loaded = _uploads(spark, folder)
-    out = job_folder(spark, "upload_quality_report")
-    result = upload_profiles(loaded).persist(StorageLevel.MEMORY_AND_DISK)
-    result.write.mode("overwrite").json(f"{out}/reports")
-    stored = spark.read.schema(result.schema).json(f"{out}/reports")
-    metrics = [c for c in result.columns if c != "file_id"]
-    agree = [F.coalesce(F.col(f"s.{m}") == F.col(f"r.{m}"), F.lit(False)).cast("int") for m in metrics]
-    check = result.alias("r").join(stored.alias("s"), "file_id", "full_outer").select(
-        "file_id", F.lit(len(metrics)).alias("metrics"), sum(agree[1:], agree[0]).alias("agreeing"))
-    check.withColumn("passed", F.col("agreeing") == F.col("metrics")).write.mode("overwrite").parquet(
-        f"{out}/verification")
-    result.select("file_id", "row_count", "column_count").write.mode("overwrite").parquet(f"{out}/registered")
-    return result
-
-
 # -- sinks, stored reports, inventory ---------------------------------------------
 
 

@@ -3,11 +3,15 @@
 All file contents below are made up for the tests.
 """
 
+import csv
 import io
+import os
+import random
 import zipfile
 
 from pyspark.sql import functions as F
 
+from tablewise.plans.archive import archived_reports, report_columns
 from tablewise.plans.ingest import LoadedUploads, stored_report, upload_profiles
 from tablewise.plans.monitoring import consolidate_uploads, unkeyed_upload_rows
 from tablewise.sources import uploads
@@ -29,6 +33,10 @@ def _xlsx(rows):
             else:
                 parts.append(f'<c r="{ref}"><v>{v}</v></c>')
         cells.append(f'<row r="{i}">{"".join(parts)}</row>')
+    return _workbook("".join(cells))
+
+
+def _workbook(rows):
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     buf = io.BytesIO()
@@ -38,7 +46,7 @@ def _xlsx(rows):
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{"".join(cells)}</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{rows}</sheetData></worksheet>')
     return buf.getvalue()
 
 
@@ -121,14 +129,64 @@ def test_csv_sink_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
-def test_parse_file_rejects_wide_rows():
-    out = uploads.parse_file(1, "x.csv", b"a\r\n1,2\r\n")
-    assert out[0]["status"] == "unreadable"
+def test_rows_wider_than_the_header_are_refused(spark):
+    loaded = LoadedUploads(_files(spark, [("x.csv", b"a\r\n1,2\r\n")]))
+    assert loaded.statuses.first()["status"] == "unreadable"
+
+
+def test_records_are_cut_as_the_csv_module_cuts_them(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choice('ab",,\n\r "') for _ in range(draw.randrange(1, 25))) for _ in range(600)]
+    texts += ['a,b\n"' + 'x""y\n' * 50_000 + '",2\n', "a\n" * 100_000, ",\n,\n", '"a\nb",c', '""', "\n\n", 'a,b\n1"2,"3"\n']
+    parsed = uploads.parse_uploads(_files(spark, [(f"{i}.csv", t.encode()) for i, t in enumerate(texts)]))
+    got = {r.file_id: r for r in parsed.collect()}
+    csv.field_size_limit(1 << 30)
+    for i, text in enumerate(texts, start=1):
+        try:
+            records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
+        except csv.Error:
+            records = None
+        if records is None or any(len(r) > len(records[0]) for r in records):
+            assert got[i].status == "unreadable", repr(text)
+        else:
+            assert [got[i].names, *(r.texts for r in got[i].rows or ())] == (records or [None]), repr(text)
+
+
+def test_odd_workbook_cells(spark):
+    head = '<row><c t="inlineStr"><is><t>k</t></is></c><c t="inlineStr"><is><t>v</t></is></c></row>'
+    books = {"no_reference": head + "<row><c><v>1</v></c><c><v>2.5</v></c></row>", "unknown_string": head + '<row><c t="s"><v>7</v></c></row>',
+             "empty_string": head + '<row><c t="s"><v></v></c><c><v>3</v></c></row>', "fine": head + '<row><c r="B2"><v>4</v></c></row>'}
+    loaded = LoadedUploads(_files(spark, [(f"{n}.xlsx", _workbook(rows)) for n, rows in books.items()]))
+    status = {r.file_name[:-5]: r.status for r in loaded.statuses.collect()}
+    assert status == {"no_reference": "loaded", "unknown_string": "unreadable", "empty_string": "loaded", "fine": "loaded"}
+    assert {(r.file_id, r.pos, r.value) for r in loaded.typed.collect()} == {
+        (1, 1, "1"), (1, 2, "2.5"), (3, 1, None), (3, 2, "3"), (4, 1, None), (4, 2, "4")}
+
+
+def test_each_upload_becomes_its_own_typed_table(spark, scratch_dir):
+    items = [("a.csv", b"id,V,v\r\n1,2.5,x\r\nNA,3,\r\n"), ("b.csv", b"id\r\n007\r\n"), ("c.xlsx", _xlsx([["id"], [3]]))]
+    loaded = LoadedUploads(_files(spark, items))
+    uploads.write_tables(loaded.parsed, loaded.types, scratch_dir)
+    tables = [uploads.read_upload(spark, scratch_dir, i) for i in (1, 2, 3)]
+    assert [t.dtypes for t in tables] == [[("id", "bigint"), ("V", "double"), ("v.3", "string")], [("id", "bigint")], [("id", "bigint")]]
+    assert [[tuple(r) for r in t.collect()] for t in tables] == [[(1, 2.5, "x"), (None, 3.0, None)], [(7,)], [(3,)]]
+
+
+def test_reports_are_made_once_for_each_content(spark, scratch_dir):
+    items = [("a.csv", b"id,c\r\n" + b"1,x\r\n2,x\r\n2,y\r\n3,\r\n"), ("b.csv", b"id\r\n5\r\n"), ("c.csv", b"id\r\n")]
+    first = archived_reports(spark, _files(spark, items), scratch_dir)
+    rows = {(r.file_id, r.column_name): r for r in report_columns(first).collect()}
+    assert set(rows) == {(1, "id"), (1, "c"), (2, "id")}
+    assert [tuple(x) for x in rows[1, "c"].top_values] == [("x", 2), ("y", 1)] and rows[1, "c"].missing_count == 1
+    assert (rows[1, "id"].mean, rows[1, "id"].median, rows[1, "id"].min, rows[2, "id"].std) == (2.0, 2.0, 1.0, None)
+    again = archived_reports(spark, _files(spark, items), scratch_dir)
+    assert sorted(again.collect()) == sorted(first.collect()) and len(os.listdir(f"{scratch_dir}/reports")) == 1
+    items[1] = ("b.csv", b"id\r\n6\r\n")
+    changed = report_columns(archived_reports(spark, _files(spark, items), scratch_dir)).where("file_id = 2").collect()
+    assert [r.mean for r in changed] == [6.0] and len(os.listdir(f"{scratch_dir}/reports")) == 2
 
 
 def test_stored_report_is_read_back_on_the_second_run(spark, data_dir, scratch_dir):
-    import os
-
     from tablewise.plans.ingest import report_json_roundtrip
 
     folder = os.path.join(data_dir, "sf0.001")
