@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+#: Folders of the tables stored for the result that is being made.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def stored(df: DataFrame, *by: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder, in one folder for each
     value of the columns ``by``, and read it back.
@@ -40,9 +46,28 @@ def stored(df: DataFrame, *by: str) -> DataFrame:
     df.write.parquet(path, partitionBy=list(by) or None)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_result(make: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(make())``; the tables that ``make`` itself stored are deleted."""
+    before, steps = _passing.get(), []
+    _passing.set(steps)
+    try:
+        result = make()
+        spark = result.sparkSession
+        _passing.set(before)
+        result = stored(result)
+    finally:
+        _passing.set(before)
+    for path in steps:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    return result
+
+
 def complete_outputs(spark: SparkSession, folder: str) -> list[int]:
     """The numbered folders in ``folder`` that a Spark job finished writing."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
