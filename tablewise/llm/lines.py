@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.joins import join_few
-from tablewise.functions.storage import stored
+from tablewise.functions.storage import stored, stored_result
 from tablewise.llm.components import connected_components
 from tablewise.llm.native import bind
 
@@ -25,6 +25,8 @@ from tablewise.llm.native import bind
 SHINGLE = 5
 #: Minimum hashes stand in a square of this side, a prime; a band is a line in it.
 SIDE = 5
+#: Directions of such lines; with 15 bands, one pair in 400 at a similarity of 0.8 shares none.
+SLOPES = 3
 #: Fewer equal minimum hashes than expected that a pair may have; at 0.8 one pair in 50,000 that shares a band has fewer.
 SLACK = 7
 #: Lines of a band that are compared all with all; larger bands are split by shingles.
@@ -46,7 +48,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     lines = lines.withColumn("digest", F.xxhash64("line"))
-    groups = _similar_lines(lines, similarity)
+    groups = stored_result(lambda: _similar_lines(lines, similarity))
 
     places = lines.select("digest", "id", "at")
     groups = groups.select(F.col("id").alias("digest"), "component")
@@ -57,7 +59,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     gone = repeated.groupBy("id").agg(F.collect_set("at").alias("_gone")).withColumnRenamed("id", key)
 
     whole = F.split(text, "\n")
-    kept = F.filter(whole, lambda line, i: ~F.array_contains("_gone", i))
+    kept = bind(whole, lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i)))
     counted = F.size(F.filter(F.coalesce(whole, F.array().cast("array<string>")), lambda line: line.rlike(r"\S")))
     return docs.join(gone, key, "left").withColumns({
         "n_lines": counted.cast("bigint"), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint"),
@@ -83,15 +86,16 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """``id`` and ``component`` of the digests of lines that similar ones link."""
     signatures = _signatures(lines)
     # Two lines of the square share one hash at most, so their bands hardly depend on each other.
-    square = [[x * SIDE + (slope * x + y) % SIDE for x in range(SIDE)] for slope in range(SIDE) for y in range(SIDE)]
-    square += [[x * SIDE + y for y in range(SIDE)] for x in range(SIDE)]
+    square = [[x * SIDE + (slope * x + y) % SIDE for x in range(SIDE)] for slope in range(SLOPES) for y in range(SIDE)]
     bands = signatures.select("digest", F.explode(F.array(*[
         F.xxhash64(F.lit(b), *[F.col("mins")[i] for i in band]) for b, band in enumerate(square)])).alias("band"))
-    # Each band links its lines to one of them, another one in every band.
-    centres = bands.groupBy("band").agg(
+    # Each band links its lines to one of them, another one in every band.  Both
+    # the search for that line and the links use one shuffle by band.
+    dealt = bands.repartition("band")
+    centres = dealt.groupBy("band").agg(
         F.min(F.col("digest").bitwiseXOR(F.col("band"))).alias("nearest"), F.count("*").alias("n")).where("n > 1").select(
         "band", F.col("nearest").bitwiseXOR(F.col("band")).alias("b"), "n")
-    met = stored(join_few(bands, centres, "band"))
+    met = stored(dealt.join(centres.hint("merge"), "band"))
     pairs = met.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct()
     for c in "ab":
         pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
