@@ -3,6 +3,7 @@ cluster shares."""
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -68,6 +69,13 @@ def stored_result(make: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted.  Spark does so once the
+    driver has collected their plans, which by itself may take half an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def complete_outputs(spark: SparkSession, folder: str) -> list[int]:
     """The numbered folders in ``folder`` that a Spark job finished writing."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
