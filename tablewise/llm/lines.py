@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.joins import join_few
-from tablewise.functions.storage import stored, stored_result
+from tablewise.functions.storage import release_shuffles, stored, stored_result
 from tablewise.llm.components import connected_components
 from tablewise.llm.native import bind
 
@@ -85,6 +85,7 @@ def _shingle(code: Column, start: Column) -> Column:
 def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """``id`` and ``component`` of the digests of lines that similar ones link."""
     signatures = _signatures(lines)
+    release_shuffles(lines.sparkSession)
     # Two lines of the square share one hash at most, so their bands hardly depend on each other.
     square = [[x * SIDE + (slope * x + y) % SIDE for x in range(SIDE)] for slope in range(SLOPES) for y in range(SIDE)]
     bands = signatures.select("digest", F.explode(F.array(*[
@@ -96,6 +97,7 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
         F.min(F.col("digest").bitwiseXOR(F.col("band"))).alias("nearest"), F.count("*").alias("n")).where("n > 1").select(
         "band", F.col("nearest").bitwiseXOR(F.col("band")).alias("b"), "n")
     met = stored(dealt.join(centres.hint("merge"), "band"))
+    release_shuffles(lines.sparkSession)
     pairs = met.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct()
     for c in "ab":
         pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
@@ -117,14 +119,14 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
 def _signatures(lines: DataFrame) -> DataFrame:
     """``digest`` and ``mins``, the minimum hashes of each distinct line."""
     draw = random.Random(11)
-    # An odd factor deals the 31-bit hashes out anew; products stay below 2^62.
+    # The middle bits of a product with an odd factor deal the 31-bit hashes out anew.
     mixes = [(draw.getrandbits(31), draw.getrandbits(31) | 1) for _ in range(SIDE * SIDE)]
     low = F.lit((1 << 31) - 1)
     codes = lines.select("digest", _code(F.col("line")).alias("code"))
     hashes = codes.select("digest", "code", F.explode(_starts(F.col("code"))).alias("start")).select(
         "digest", _shingle(F.col("code"), F.col("start")).bitwiseAND(low).alias("h"))
     mins = hashes.groupBy("digest").agg(*[
-        F.min((F.col("h").bitwiseXOR(F.lit(p)) * F.lit(m)).bitwiseAND(low).cast("int")).alias(f"m{i}")
+        F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(p)) * F.lit(m), 20).bitwiseAND(low).cast("int")).alias(f"m{i}")
         for i, (p, m) in enumerate(mixes)])
     return stored(mins.select("digest", F.array(*[f"m{i}" for i in range(len(mixes))]).alias("mins")))
 
