@@ -62,7 +62,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     kept = bind(whole, lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i)))
     counted = F.size(F.filter(F.coalesce(whole, F.array().cast("array<string>")), lambda line: line.rlike(r"\S")))
-    return docs.join(gone, key, "left").withColumns({
+    release_shuffles(docs.sparkSession)
+    return join_few(docs, gone, key, "left").withColumns({
         "n_lines": counted.cast("bigint"), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint"),
         text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
     }).select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
