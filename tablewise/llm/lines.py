@@ -137,21 +137,29 @@ def _agree(similarity: float) -> Column:
     return F.size(same) >= int(SIDE * SIDE * similarity) - SLACK
 
 
-def _sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``digest`` and ``set``, the hashed shingles, of the wanted lines."""
-    texts = join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"])
-    return stored(texts.select("digest", bind(_code(F.col("line")), lambda code: F.array_distinct(
-        F.transform(_starts(code), lambda i: _shingle(code, i)))).alias("set")))
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``digest`` and ``line`` of the wanted lines."""
+    return join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"])
+
+
+def _set(line: Column) -> Column:
+    """The hashed shingles of a line."""
+    return bind(_code(line), lambda code: F.array_distinct(F.transform(_starts(code), lambda i: _shingle(code, i))))
 
 
 def _similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
+    """The pairs (``a``, ``b``) whose shingle sets are similar enough.
+
+    Lines travel to their pairs as text, an eighth of the size of their sets."""
     pairs = stored(pairs)
-    sets = _sets(lines, pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
-    both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("set").alias("left")), "a")
-            .join(sets.select(F.col("digest").alias("b"), F.col("set").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    texts = stored(_texts(lines, pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()))
+    for c in "ab":
+        pairs = pairs.join(texts.select(F.col("digest").alias(c), F.col("line").alias(f"line_{c}")), c)
+
+    def enough(left: Column, right: Column) -> Column:
+        return bind(F.size(F.array_intersect(left, right)), lambda shared: shared >= similarity * (F.size(left) + F.size(right) - shared))
+
+    return pairs.where(bind(_set(F.col("line_a")), lambda left: bind(_set(F.col("line_b")), lambda right: enough(left, right)))).select("a", "b")
 
 
 def _met(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
@@ -171,7 +179,7 @@ def _rarest_shingles(bands: DataFrame, lines: DataFrame, similarity: float) -> D
     Rare is what few lines of the band have, so lines made from one template
     meet only where they agree beyond it.
     """
-    sets = _sets(lines, bands.select("digest").distinct())
+    sets = _texts(lines, bands.select("digest").distinct()).select("digest", _set(F.col("line")).alias("set"))
     parts = stored(bands.join(sets, "digest").select(
         "band", "digest", "own", "main", F.size("set").alias("size"), F.explode("set").alias("shingle")))
     shared = parts.groupBy("band", "shingle").agg(F.count("*").alias("n")).where("n > 1")
