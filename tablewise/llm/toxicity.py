@@ -37,6 +37,8 @@ CERTAINTY = 1.64
 LEAST_ODDS = 1.0
 #: What a word without odds of its own costs a passage.
 NEUTRAL = 0.1
+#: Words within which a word that comes again belongs to the same passage.
+REPEAT = 50
 
 ADDED = "toxicity double, passages array<struct<start:int,end:int,score:double>>"
 
@@ -50,12 +52,12 @@ class ToxicityModel:
     slope: float = 1.0
 
     def passages(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """Toxic stretches with their scores.  A word that comes again says
-        nothing new and is neutral."""
+        """Toxic stretches with their scores."""
         own, begun = self.words, self.beginnings
-        first = {w: i for i, w in zip(range(len(words) - 1, -1, -1), reversed(words)) if w in own or w[:BEGINNING] in begun}
-        scores = sorted((i, own.get(w) or begun.get(w[:BEGINNING], 0.0)) for w, i in first.items())
-        return [p for p in best_stretches(scores) if p[2] > 0] if any(s > 0 for _, s in scores) else []
+        odds = {w: s for w in set(words) if (s := own.get(w) or begun.get(w[:BEGINNING], 0.0))}
+        if not any(s > 0 for s in odds.values()):
+            return []
+        return best_stretches(damped([(i, w) for i, w in enumerate(words) if w in odds], odds))
 
     def evidence(self, found: list[tuple[int, int, float]], n_words: int) -> tuple[float, list]:
         """How far passages exceed chance, summed, and those that do."""
@@ -64,6 +66,20 @@ class ToxicityModel:
         return sum(s - expected for *_, s in kept), kept
 
 
+def damped(places: list[tuple[int, bytes]], odds: dict[bytes, float]) -> list[tuple[int, float]]:
+    """The scores of words at their places.  In a row of mentions of one word,
+    each at most ``REPEAT`` words after the one before, the n-th says only an
+    n-th as much; further on, the word counts in full again."""
+    last: dict[bytes, tuple[int, int]] = {}
+    scores = []
+    for i, w in places:
+        before, n = last.get(w, (-REPEAT - 1, 0))
+        n = n + 1 if i - before <= REPEAT else 1
+        last[w] = (i, n)
+        scores.append((i, odds[w] / n))
+    return scores
+
+
 def best_stretches(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring stretches as (start, end, score), given the places
     and scores of the words that are not neutral.

@@ -214,6 +214,36 @@ def test_best_stretches_are_the_maximal_ones():
     assert toxicity.best_stretches([(0, 4.0), (1, -5.0), (2, 3.0), (3, -2.0), (4, 1.0), (5, 3.0)]) == [(0, 1, 4.0), (2, 6, 5.0)]
 
 
+def stretches_by_search(scores):
+    """The highest-scoring stretch, then the same left and right of it."""
+    sums = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    best, _, a, b = max(sums, default=(0, 0, 0, 0))
+    if best <= 1e-9:
+        return []
+    return [*stretches_by_search(scores[:a]), (a, b, best),
+            *((x + b, y + b, v) for x, y, v in stretches_by_search(scores[b:]))]
+
+
+def test_best_stretches_agree_with_a_search_of_all():
+    draw = random.Random(8)
+    for _ in range(300):
+        told = {i: draw.uniform(-3, 3) for i in range(25) if draw.random() < 0.5}
+        found = toxicity.best_stretches(sorted(told.items()))
+        expected = stretches_by_search([told.get(i, -toxicity.NEUTRAL) for i in range(25)])
+        assert [p[:2] for p in found] == [p[:2] for p in expected]
+        assert [p[2] for p in found] == pytest.approx([p[2] for p in expected])
+
+
+def test_a_late_toxic_passage_is_found_behind_single_words():
+    model = toxicity.ToxicityModel({b"vile": 3.0, b"grim": 3.0}, {}, chance=0.001)
+    text = [b"plain"] * 5000
+    text[10], text[500], text[4000:4010] = b"vile", b"grim", [b"vile", b"grim"] * 5
+    _, kept = model.evidence(model.passages(text), len(text))
+    assert [p[:2] for p in kept][-1] == (4000, 4010)
+    once = max(p[2] for p in model.passages([b"vile"]))
+    assert once < max(p[2] for p in model.passages([b"vile"] * 20)) < 5 * once
+
+
 def test_licence_notices_and_phrases(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     texts = ["Under the MIT License or the Apache\nLicense.", mit + " and associated documentation files", "license mit",
