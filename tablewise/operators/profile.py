@@ -396,7 +396,11 @@ class TableProfile:
     @cached_property
     def _first(self) -> dict[int, dict]:
         """Counts, cardinality, means and ranges, from the frequency table."""
-        return {r["pos"]: r.asDict() for r in first_moments(self.freq).collect()}
+        rows = first_moments(self.freq)
+        found = {r["pos"]: r.asDict() for r in rows.collect()}
+        # A table without rows has no cells to count.
+        none = dict.fromkeys(rows.columns) | {"missing": 0, "non_null": 0, "distinct": 0}
+        return {s.position: found.get(s.position, none) for s in self.specs}
 
     @cached_property
     def _moments(self) -> dict[int, dict]:

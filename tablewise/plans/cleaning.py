@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators import clean
+from tablewise.operators import clean, fitted
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.report import write_json_document
 from tablewise.operators.score import run_together, score_table
@@ -187,3 +187,20 @@ def clean_dataset_job(spark, folder):
         "columns_removed int, score_before double, grade_before string, score_after double, grade_after string, "
         "transformations int",
     )
+
+
+#: Applications from this day on are cleaned by what earlier ones showed.
+FITTED_UNTIL = "2026-01-01"
+
+
+def clean_new_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the cleaner on past applications, store its figures, and write the
+    new applications as these figures clean them.  Returns the figures with the
+    number of cells that they changed."""
+    out = job_folder(spark, "clean_new_applications")
+    rows = read_table(spark, folder, "loan_applications")
+    is_past = F.coalesce(F.col("applied_at") < F.lit(FITTED_UNTIL).cast("timestamp_ntz"), F.lit(False))
+    fitted.fit_cleaner(rows.where(is_past), ("sk_id_curr", "target", "applied_at")).coalesce(1).write.parquet(f"{out}/figures")
+    figures, new = spark.read.parquet(f"{out}/figures"), rows.where(~is_past)
+    fitted.clean_fitted(new, figures).write.parquet(f"{out}/cleaned")
+    return fitted.changed_cells(new, figures)

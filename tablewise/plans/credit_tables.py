@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.expressions import qcol
 from tablewise.functions.storage import stored
+from tablewise.operators.drift import monthly_drift
 from tablewise.operators.features import NO_DATE
+from tablewise.operators.references import find_references
 from tablewise.operators.score import range_rules, run_together
 from tablewise.operators.spellings import spelling_variants, with_standard_spellings
 from tablewise.operators.trend import monthly_quality
@@ -42,6 +44,19 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return months.withColumn("previous_score", earlier)
 
 
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every column has shifted in each month since the first, so that a
+    scorecard built on old data is not trusted too long."""
+    return _of_each_table(lambda name: monthly_drift(read_table(spark, folder, name), EVENT_TIMES[name], ("sk_id_",)))
+
+
+def reference_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of the credit and the sales tables that hold another table's
+    key, with dangling rows and the fan-out of a join."""
+    names = [*EVENT_TIMES, "customer", "orders", "lineitem"]
+    return find_references({name: read_table(spark, folder, name) for name in names})
+
+
 def unify_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Write every table with one spelling for text values that differ only in
     case or white space; returns the replacements."""
