@@ -32,6 +32,8 @@ SLACK = 7
 #: Lines of a band that are compared all with all; larger bands are split by shingles.
 BAND_LINES = 200
 SIMILARITY = 0.8
+#: Text of similar lines that is sent to every task; more is shuffled to its pairs.
+BROADCAST_BYTES = 32 << 20
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -100,9 +102,7 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     met = stored(dealt.join(centres.hint("merge"), "band"))
     release_shuffles(lines.sparkSession)
     pairs = met.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct()
-    for c in "ab":
-        pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
-    groups = connected_components(_similar_pairs(pairs.where(_agree(similarity)).select("a", "b"), lines, similarity))
+    groups = connected_components(_similar_pairs(_agreeing(pairs, signatures, similarity), lines, similarity))
 
     known = met.where("n > 2").join(groups.withColumnRenamed("id", "digest"), "digest", "left").select(
         "band", "digest", "n", F.coalesce("component", "digest").alias("own"))
@@ -111,8 +111,10 @@ def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
         F.max(F.struct("count", "own"))["own"].alias("main"), F.count("*").alias("owns")).where("owns > 1")
     known = stored(known.join(mixed.select("band", "main"), "band"))
     small = _met(known.where(F.col("n") <= BAND_LINES).join(signatures, "digest"), ["band"], "mins").where(_agree(similarity))
-    large = _rarest_shingles(known.where(F.col("n") > BAND_LINES), lines, similarity)
-    apart = small.select("a", "b").union(_met(large, ["band", "shingle"]).select("a", "b")).distinct()
+    # Lines of large bands are mostly in several of them, and meet by shingles once for all.
+    large = _rarest_shingles(known.where(F.col("n") > BAND_LINES).select("digest", "own").distinct(), lines, similarity)
+    large = _agreeing(_met(large, ["shingle"]).select("a", "b").distinct(), signatures, similarity)
+    apart = small.select("a", "b").union(large).distinct()
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
         _similar_pairs(apart, lines, similarity)))
 
@@ -137,6 +139,13 @@ def _agree(similarity: float) -> Column:
     return F.size(same) >= int(SIDE * SIDE * similarity) - SLACK
 
 
+def _agreeing(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) with enough equal minimum hashes."""
+    for c in "ab":
+        pairs = pairs.join(signatures.select(F.col("digest").alias(c), F.col("mins").alias(f"mins_{c}")), c)
+    return pairs.where(_agree(similarity)).select("a", "b")
+
+
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """``digest`` and ``line`` of the wanted lines."""
     return join_few(lines.select("digest", "line"), wanted, "digest").dropDuplicates(["digest"])
@@ -153,8 +162,10 @@ def _similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> Dat
     Lines travel to their pairs as text, an eighth of the size of their sets."""
     pairs = stored(pairs)
     texts = stored(_texts(lines, pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()))
+    small = (texts.agg(F.sum(F.octet_length("line"))).first()[0] or 0) <= BROADCAST_BYTES
     for c in "ab":
-        pairs = pairs.join(texts.select(F.col("digest").alias(c), F.col("line").alias(f"line_{c}")), c)
+        side = texts.select(F.col("digest").alias(c), F.col("line").alias(f"line_{c}"))
+        pairs = pairs.join(F.broadcast(side) if small else side, c)
 
     def enough(left: Column, right: Column) -> Column:
         return bind(F.size(F.array_intersect(left, right)), lambda shared: shared >= similarity * (F.size(left) + F.size(right) - shared))
@@ -172,20 +183,25 @@ def _met(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
         {"a": F.greatest("x", "y"), "b": F.least("x", "y")})
 
 
-def _rarest_shingles(bands: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``bands`` with each line's ``shingle``s of which a similar line shares one.
+def _rarest_shingles(grouped: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``grouped`` (``digest``, ``own``) with each line's ``shingle``s of which a
+    similar line shares one, and ``main``, the largest group that has the shingle.
 
     Of n shingles these are the rarest, all but ``similarity`` * n and one more.
-    Rare is what few lines of the band have, so lines made from one template
-    meet only where they agree beyond it.
+    Rare is what few of these lines have, so lines made from one template meet
+    only where they agree beyond it.  Shingles that one group alone has are left out.
     """
-    sets = _texts(lines, bands.select("digest").distinct()).select("digest", _set(F.col("line")).alias("set"))
-    parts = stored(bands.join(sets, "digest").select(
-        "band", "digest", "own", "main", F.size("set").alias("size"), F.explode("set").alias("shingle")))
-    shared = parts.groupBy("band", "shingle").agg(F.count("*").alias("n")).where("n > 1")
-    found = parts.join(shared, ["band", "shingle"]).groupBy("band", "digest", "own", "main", "size").agg(
+    texts = stored(_texts(lines, grouped.select("digest")).join(grouped, "digest"))
+    # Made anew for each use: a line's shingles take many times its own size.
+    parts = texts.select("digest", "own", _set(F.col("line")).alias("set")).select(
+        "digest", "own", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    shared = parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    found = join_few(parts, shared, "shingle").groupBy("digest", "own", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
-    # Shingles that no other line of the band has come first and match nothing.
+    # Shingles that no other line has come first and match nothing.
     rare = F.size("found") - F.ceil(similarity * F.col("size") - 1e-9) + 1
-    return stored(found.select("band", "digest", "own", "main", F.explode(
+    rarest = stored(found.select("digest", "own", F.explode(
         F.slice("found.shingle", F.lit(1), F.greatest(rare, F.lit(0)).cast("int"))).alias("shingle")))
+    mixed = rarest.groupBy("shingle", "own").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "own"))["own"].alias("main"), F.count("*").alias("owns")).where("owns > 1")
+    return rarest.join(mixed.select("shingle", "main"), "shingle")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from tablewise.llm import lines as operator
 from tablewise.llm.lines import drop_repeated_lines
 
 
@@ -23,7 +26,9 @@ def brute_force(texts: list[str]) -> dict[int, tuple[str, int, int]]:
                   sum(bool(line.strip()) for line in text.split("\n")), sum(k == key for k, _ in gone)) for key, text in enumerate(texts)}
 
 
-def test_same_lines_go_as_in_a_full_comparison(spark):
+@pytest.mark.parametrize("band_lines", [operator.BAND_LINES, 2])
+def test_same_lines_go_as_in_a_full_comparison(spark, monkeypatch, band_lines):
+    monkeypatch.setattr(operator, "BAND_LINES", band_lines)  # larger bands are split by shingles
     draw = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz "
     lines = ["".join(draw.choice(letters) for _ in range(draw.randrange(6, 90))) for _ in range(60)] + ["", " ", "é"]
