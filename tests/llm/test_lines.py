@@ -42,3 +42,11 @@ def test_same_lines_go_as_in_a_full_comparison(spark, monkeypatch, band_lines):
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(table).collect()}
     expected = brute_force(texts)
     assert sum(got[key] != expected[key] for key in expected) <= 1  # a band may miss one similar pair in 400
+
+
+def test_links_among_variants_of_one_line_grow_with_their_number(spark):
+    draw = random.Random(3)
+    base = [draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)]
+    variants = [(i, "".join("#" if draw.random() < 0.02 else c for c in base)) for i in range(1500)]
+    lines = spark.createDataFrame(variants, "digest long, line string")
+    assert 1500 < operator._met(lines).count() <= 2 * len(operator._BANDS) * 1500
