@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tablewise.llm import lines as operator
+from tablewise.llm.batches import ROWS_AT_ONCE, small_batches
 from tablewise.llm.lines import drop_repeated_lines
 
 
@@ -50,3 +52,13 @@ def test_links_among_variants_of_one_line_grow_with_their_number(spark):
     variants = [(i, "".join("#" if draw.random() < 0.02 else c for c in base)) for i in range(1500)]
     lines = spark.createDataFrame(variants, "digest long, line string")
     assert 1500 < operator._met(lines).count() <= 2 * len(operator._BANDS) * 1500
+
+
+def test_two_bands_share_a_number():
+    assert len(operator._signatures([b"a line", b"another line"])) == 1 + len(operator._BANDS) // 2
+
+
+def test_tasks_hold_few_rows_at_once():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(2 * ROWS_AT_ONCE + 1))})
+    parts = list(small_batches([batch]))
+    assert [len(p) for p in parts] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 1] and pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
