@@ -35,7 +35,7 @@ class LoadedUploads:
 
     @cached_property
     def types(self) -> DataFrame:
-        return uploads.column_types(self.typed)
+        return stored(uploads.inferred_types(self.parsed))
 
     @cached_property
     def frequencies(self) -> DataFrame:

@@ -86,6 +86,14 @@ def test_statuses_types_and_null_tokens(spark):
     assert multiline == "x\r\ny"
 
 
+def test_types_need_neither_sorted_nor_stored_cells(spark):
+    loaded = LoadedUploads(_files(spark, [("a.csv", b"id,v\r\n1,x\r\n2,\r\n")]))
+    assert sorted(tuple(r) for r in loaded.types.collect()) == [(1, 1, "id", "BIGINT", 2), (1, 2, "v", "STRING", 1)]
+    assert "typed" not in vars(loaded)
+    plan = uploads.inferred_types(loaded.parsed)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan and "Join" not in plan
+
+
 def test_per_file_profile_matches_direct_count(spark):
     csv = "sk_id_curr,days_birth,amount\r\n" + "".join(f"{i},{-10000 - i},{i * 1.5}\r\n" for i in range(40))
     csv += "1,-10001,1.5\r\n1,-10001,1.5\r\n5,,NA\r\n"
