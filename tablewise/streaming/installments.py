@@ -84,24 +84,19 @@ def monitor_daily_quality(spark: SparkSession, source: str, out: str, checkpoint
     to date as rows arrive, however late.
 
     Each micro-batch is landed under ``out/rows/batch=<id>`` partitioned by
-    month (rewriting the same batch is harmless); then only the months it
-    touched are recomputed from the landed rows and overwritten in place.
+    month (rewriting the same batch is harmless).  Once all waiting files have
+    landed, the months that they touched are recomputed from the landed rows
+    and overwritten in place, so a month is read once however many batches
+    brought rows for it.  ``out/counted`` notes the last batch in the figures;
+    after a stop in between, the next run makes up for it.
     Months keep the file count modest; days of a very large stream could
     take their place.
     """
     rows_path = f"{out}/rows"
-    daily_path = f"{out}/daily"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("paid_month", F.date_format(qcol(event), "yyyy-MM"))
         landed.write.mode("overwrite").partitionBy("paid_month").parquet(f"{rows_path}/batch={batch_id}")
-        months = [r[0] for r in landed.select("paid_month").distinct().collect()]
-        if not months:
-            return
-        touched = spark.read.option("basePath", rows_path).parquet(rows_path).where(
-            F.col("paid_month").isin(months))
-        (daily_figures(touched, event).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("paid_month").parquet(daily_path))
 
     query = (
         _stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(per_batch)
@@ -109,6 +104,18 @@ def monitor_daily_quality(spark: SparkSession, source: str, out: str, checkpoint
     )
     query.awaitTermination()
 
+    counted = max(complete_outputs(spark, f"{out}/counted"), default=-1)
+    last = max(complete_outputs(spark, rows_path), default=-1)
+    if last == counted:
+        return
+    landed = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("paid_month", T.StringType())])
+    rows = spark.read.schema(landed).option("basePath", rows_path).parquet(rows_path)
+    months = [r[0] for r in rows.where(F.col("batch") > counted).select("paid_month").distinct().collect()]
+    touched = rows.where(F.col("paid_month").isin(months))
+    (daily_figures(touched, event).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("paid_month").parquet(f"{out}/daily"))
+    spark.range(0).write.mode("overwrite").parquet(f"{out}/counted/{last}")
+
 
 def read_daily_quality(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/daily").select(

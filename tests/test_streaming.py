@@ -5,6 +5,7 @@ All rows below are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewise.streaming import cards, installments
@@ -64,6 +65,27 @@ def test_daily_quality_stream_equals_batch_figures(spark, scratch_dir):
     assert sum(r["repeated_rows"] for r in got) == 4 and sum(r["late_rows"] for r in got) > 0
 
 
+def test_figures_are_made_once_for_all_waiting_files(spark, scratch_dir, monkeypatch):
+    schema = spark.createDataFrame([], PAY_SCHEMA).schema
+    df = _land(spark, _payments(), f"{scratch_dir}/in/a", 3)
+    figures, calls = installments.daily_figures, []
+
+    def stop_first(rows, event):
+        calls.append(1)
+        if len(calls) == 1:
+            raise InterruptedError
+        return figures(rows, event)
+
+    monkeypatch.setattr(installments, "daily_figures", stop_first)
+    monitor = [spark, f"{scratch_dir}/in/*/*", f"{scratch_dir}/q", f"{scratch_dir}/ck", schema]
+    with pytest.raises(InterruptedError):
+        installments.monitor_daily_quality(*monitor)
+    for _ in range(2):  # the second run finds nothing to do
+        installments.monitor_daily_quality(*monitor)
+    assert len(calls) == 2
+    assert_same_rows(installments.read_daily_quality(spark, f"{scratch_dir}/q").collect(), figures(df).drop("paid_month").collect())
+
+
 def test_card_upsert_keeps_latest_whatever_the_order(spark, scratch_dir):
     schema_ddl = ("sk_id_prev long, sk_id_curr long, months_balance long, amt_balance double, "
                   "snapshot_at timestamp_ntz")
