@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.expressions import is_missing, is_present, qcol, value_text
+from tablewise.functions.expressions import distinct_key, is_missing, is_present, qcol, value_text
 from tablewise.functions.types import NUMERIC_KINDS, kind
 from tablewise.operators.profile import TableProfile
 
@@ -103,11 +103,25 @@ def candidate_id_columns(df: DataFrame, profile: TableProfile | None = None) ->
     )
 
 
+def _few_valued(df: DataFrame, share: float) -> DataFrame:
+    """``df`` without the columns that clearly have more distinct values than
+    ``share`` of the rows, by sketches of fixed size.  A sketch is off by about
+    5%; columns go only beyond three times the share."""
+    fields = df.schema.fields
+    values = [F.when(is_present(qcol(f.name), f.dataType), distinct_key(qcol(f.name), f.dataType) if kind(f.dataType) == "other"
+                     else qcol(f.name)) for f in fields]
+    n, *found = df.agg(F.count("*"), *map(F.approx_count_distinct, values)).first()
+    return df.select(*[qcol(f.name) for f, distinct in zip(fields, found) if distinct <= 3 * share * n])
+
+
 def low_variance_columns(df: DataFrame, profile: TableProfile | None = None) -> DataFrame:
-    p = _profile(df, profile)
+    """Columns with several distinct values, but fewer than 1% of the rows.
+    Values are counted exactly, of no more columns than may qualify."""
+    asked = df if profile is not None else _few_valued(df, 0.01)
+    found = _profile(asked, profile).basic_columns if asked.columns else []
     return _frame(
         df,
-        [(c["column_name"], c["distinct_count"], float(c["distinct_ratio"])) for c in p.basic_columns
+        [(c["column_name"], c["distinct_count"], float(c["distinct_ratio"])) for c in found
          if c["distinct_count"] > 1 and c["distinct_ratio"] < 0.01],
         "column_name string, distinct_count bigint, distinct_ratio double",
     )

@@ -207,3 +207,15 @@ def test_profile_sample_is_exact_reproducible_and_drawn_from_the_input(spark):
     assert all(have[k] >= n for k, n in took.items())
     small = profile_sample(df, size=400, seed=42, threshold=5000).collect()
     assert len(small) == len(rows)
+
+
+def test_low_variance_counts_only_columns_in_question(spark, monkeypatch):
+    counted = []
+    whole = prof.cells_of
+    monkeypatch.setattr(prof, "cells_of", lambda df, *rest: counted.append(df.columns) or whole(df, *rest))
+    df = spark.range(2000).selectExpr("id", "id % 19 AS few", "id % 20 AS enough", "0 AS one", "CAST(id AS string) AS name",
+                                      "IF(id % 2 = 0, 'x', NULL) AS gaps", "array(id % 3) AS list")
+    found = {r.column_name: r.distinct_count for r in cols.low_variance_columns(df).collect()}
+    assert found == {"few": 19, "list": 3}
+    assert counted == [["few", "enough", "one", "gaps", "list"]]
+    assert cols.low_variance_columns(df.select("id")).count() == 0
