@@ -3,6 +3,8 @@ isolation-forest scan, and the golden record of many uploaded files."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +13,24 @@ from tablewise.operators.anomaly import isolation_forest_scores
 from tablewise.operators.features import ratio_features
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.report import fast_report_dict, read_json_document, write_json_document
+from tablewise.operators.score import run_together
 from tablewise.plans.common import job_folder, read_table
 from tablewise.plans.ingest import LoadedUploads
 
 
-def store_fast_report(spark: SparkSession, df: DataFrame, name: str, path: str) -> None:
-    write_json_document(spark, fast_report_dict(TableProfile(df, name)), path)
-
-
 def verify_tables(spark: SparkSession, folder: str, names: list[str], out: str) -> DataFrame:
     """Store each table's short report, verify it against a fresh
-    recomputation, and append the results under ``out/verifications``."""
-    results = []
-    for name in names:
-        df = read_table(spark, folder, name)
-        path = f"{out}/reports/{name}.json"
-        store_fast_report(spark, df, name, path)
-        results.append(monitor.verify_report(df, read_json_document(spark, path), name))
-    frame = monitor.verification_frame(spark, results)
+    recomputation, and append the results under ``out/verifications``.  The
+    tables share the cluster instead of queueing."""
+    def verify(name: str) -> dict:
+        df, path = read_table(spark, folder, name), f"{out}/reports/{name}.json"
+        profile = TableProfile(df, name)
+        write_json_document(spark, fast_report_dict(profile), path)
+        result = monitor.verify_report(df, read_json_document(spark, path), name)
+        profile.release()
+        return result
+
+    frame = monitor.verification_frame(spark, run_together(*[partial(verify, name) for name in names]))
     frame.write.mode("append").parquet(f"{out}/verifications")
     return frame
 

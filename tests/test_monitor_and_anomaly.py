@@ -1,10 +1,13 @@
 """Report verification, monitoring summary and isolation-forest scores."""
 
+import threading
+
 import numpy as np
 
 from tablewise.operators import anomaly, monitor
 from tablewise.operators.profile import TableProfile
 from tablewise.operators.report import fast_report_dict
+from tablewise.plans.monitoring import verify_tables
 
 
 def test_untouched_report_passes_and_tampered_one_is_caught(spark):
@@ -46,3 +49,14 @@ def test_planted_outliers_score_highest(spark):
     top = [r["k"] for r in scores.orderBy(scores.anomaly_score.desc()).limit(5).collect()]
     assert sorted(top) == [10_000 + j for j in range(5)]
     assert scores.where("is_anomaly").count() < 0.2 * len(rows)
+
+
+def test_verified_tables_share_the_cluster_and_keep_no_cache(spark, scratch_dir, monkeypatch):
+    for name in ("a", "b"):
+        spark.createDataFrame([(i, float(i % 7)) for i in range(30)], "k long, v double").write.parquet(f"{scratch_dir}/{name}.parquet")
+    both, verify = threading.Barrier(2, timeout=60), monitor.verify_report
+    monkeypatch.setattr(monitor, "verify_report", lambda *args: (both.wait(), verify(*args))[1])
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = verify_tables(spark, scratch_dir, ["a", "b"], f"{scratch_dir}/out").collect()
+    assert [(r.table_name, r.passed) for r in found] == [("a", True), ("b", True)]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
