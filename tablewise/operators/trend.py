@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.functions.expressions import qcol
+from tablewise.functions.expressions import qcol, row_digest
 from tablewise.functions.storage import stored
 from tablewise.operators.profile import cells_of, column_specs, dataset_columns, first_moments, frequency_table
 from tablewise.operators.score import DEFAULT_POLICY, Policy, range_rules, score_frame
@@ -26,7 +26,7 @@ def monthly_quality(df: DataFrame, time: str, policy: Policy = DEFAULT_POLICY) -
     most = first_moments(freq).agg(F.max("distinct")).first()[0] or 0
     columns = stored(dataset_columns(freq, names, most))
 
-    groups = df.groupBy(month.alias("ds"), *[qcol(c) for c in df.columns]).agg(F.count("*").alias("_n"))
+    groups = df.groupBy(month.alias("ds"), *row_digest(df.columns)).agg(F.count("*").alias("_n"))
     repeats = groups.groupBy("ds").agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
     broken = {"age_over" if rule.startswith("age_over") else rule: bad for rule, _, bad, _ in range_rules(df, policy)}
     violations = df.groupBy(month.alias("ds")).agg(*[

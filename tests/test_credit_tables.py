@@ -49,3 +49,11 @@ def test_every_row_is_passed_or_set_apart_unchanged(spark, scratch_dir):
         (2, -1.0, ["negative"]), (3, -1.0, ["absent", "negative"]), (3, 2.0, ["absent"]), (3, 2.0, ["absent"])]
     passed = spark.read.parquet(f"{scratch_dir}/out/passed")
     assert passed.columns == df.columns and sorted(map(tuple, passed.collect()), key=str) == [(1, 5.0), (1, 5.0), (None, None)]
+
+
+def test_months_shuffle_no_whole_rows(spark):
+    df = spark.createDataFrame([("2024-01-05", "long text"), ("2024-01-05", "long text")], "at string, note string")
+    result = monthly_quality(df.withColumn("at", F.col("at").cast("timestamp")), "at")
+    assert [r.duplicate_rows for r in result.collect()] == [1]
+    dealt = [line for line in result._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("note#" in line for line in dealt)
