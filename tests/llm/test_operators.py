@@ -3,7 +3,10 @@ versions or known answers.  Texts, addresses and keys are made up for the tests.
 
 import random
 import re
+import time
+import weakref
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -82,6 +85,17 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row.ids == ids and row.decoded == model.decode(ids, skip_special_tokens=False)
 
 
+def test_workers_forget_a_vocabulary_after_its_last_use(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_FOR", 0.2)
+    shared = SimpleNamespace(value=word_vocabulary())
+    known = weakref.ref(bpe._vocabulary(shared))
+    assert known() is bpe._vocabulary(shared)
+    until = time.monotonic() + 20
+    while known() and time.monotonic() < until:
+        time.sleep(0.05)
+    assert known() is None and bpe._vocabulary(shared).encode("word")
+
+
 def test_shards_are_even_gapless_and_keep_groups(spark):
     texts = ["hot " * 20] * 700 + [" ".join(words(i % 50 + 1, i)) for i in range(1500)] + ["twin " + str(i // 2) for i in range(300)]
     rows = shards.deal_by_bytes(frame(spark, texts), 4, rows_per_range=100).collect()
